@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadforge.config import NO_CRAWL_REASON, NO_CRAWL_STATUS
+from leadforge.functions import sql_text as _q
 from leadforge.functions.text import html_to_text
 from leadforge.functions.values import size_from_text
 
@@ -232,3 +233,107 @@ def recrawl_changes(attempts: DataFrame) -> DataFrame:
         F.col("last.website_status").alias("last_status"),
         F.col("last.website_reason").alias("last_reason"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the operators return.
+
+CLASSIFY_RESPONSES_SQL = """
+SELECT attempt_id,
+       CASE WHEN status_code < 400 AND coalesce(contains(content_type, 'text/html'), false)
+            THEN 'reachable' ELSE 'unreachable' END AS website_status,
+       CAST(status_code AS VARCHAR) AS website_reason
+FROM fetch_attempts WHERE status_code IS NOT NULL
+"""
+
+CLASSIFY_FETCH_ERRORS_SQL = """
+SELECT attempt_id,
+       CASE error_kind WHEN 'timeout' THEN 'Timeout' WHEN 'ssl' THEN 'SSL Error'
+            WHEN 'connection' THEN 'Connection Error' ELSE error_message END AS reason
+FROM fetch_attempts WHERE status_code IS NULL
+"""
+
+# Per crawl: its start, first responding attempt and last attempt; then the latest crawl per domain.
+_CRAWLS_SQL = """
+crawl_start AS (
+  SELECT crawl_id, domain, min(fetched_at) AS started_at FROM fetch_attempts GROUP BY crawl_id, domain
+),
+ordered AS (
+  SELECT a.*,
+         row_number() OVER (PARTITION BY crawl_id ORDER BY status_code IS NULL, rank, attempt_id) AS rn_resp,
+         row_number() OVER (PARTITION BY crawl_id ORDER BY rank DESC, attempt_id DESC) AS rn_last
+  FROM fetch_attempts a
+),
+crawl AS (
+  SELECT s.crawl_id, s.domain, s.started_at,
+         CASE WHEN f.status_code IS NOT NULL THEN
+              CASE WHEN f.status_code < 400 AND coalesce(contains(f.content_type, 'text/html'), false)
+                   THEN 'reachable' ELSE 'unreachable' END
+              ELSE 'unreachable' END AS website_status,
+         CASE WHEN f.status_code IS NOT NULL THEN CAST(f.status_code AS VARCHAR)
+              ELSE CASE l.error_kind WHEN 'timeout' THEN 'Timeout' WHEN 'ssl' THEN 'SSL Error'
+                   WHEN 'connection' THEN 'Connection Error' ELSE l.error_message END END AS website_reason,
+         CASE WHEN f.status_code IS NOT NULL THEN f.rank END AS decided_rank,
+         CASE WHEN f.status_code IS NOT NULL THEN f.attempt_id END AS decided_attempt_id
+  FROM crawl_start s
+  JOIN ordered f ON f.crawl_id = s.crawl_id AND f.rn_resp = 1
+  JOIN ordered l ON l.crawl_id = s.crawl_id AND l.rn_last = 1
+),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY domain ORDER BY started_at DESC, crawl_id DESC) AS rn FROM crawl
+  ) WHERE rn = 1
+)
+"""
+
+RESOLVE_PROBES_SQL = f"""
+WITH {_CRAWLS_SQL}
+SELECT domain, crawl_id, website_status, website_reason, CAST(decided_rank AS INTEGER) AS decided_rank
+FROM latest
+"""
+
+RECRAWL_CHANGES_SQL = f"""
+WITH {_CRAWLS_SQL},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY domain ORDER BY started_at DESC, crawl_id DESC) AS k FROM crawl
+)
+SELECT l.domain, p.crawl_id AS prev_crawl_id, p.website_status AS prev_status,
+       p.website_reason AS prev_reason, l.crawl_id AS last_crawl_id,
+       l.website_status AS last_status, l.website_reason AS last_reason
+FROM ranked l JOIN ranked p ON p.domain = l.domain AND l.k = 1 AND p.k = 2
+WHERE l.website_status <> p.website_status OR l.website_reason IS DISTINCT FROM p.website_reason
+"""
+
+_PENDING_DOMAINS = (
+    f"pend AS (SELECT domain, count(*) AS pending_rows FROM leads "
+    f"WHERE {_q.pending()} AND {_q.has_domain()} GROUP BY domain)"
+)
+
+FETCH_SITES_SQL = f"""
+WITH {_CRAWLS_SQL}, {_PENDING_DOMAINS}
+SELECT a.domain, a.rank, a.url, a.status_code, a.content_type, a.error_kind, a.error_message
+FROM pend JOIN latest c ON c.domain = pend.domain
+JOIN fetch_attempts a ON a.crawl_id = c.crawl_id
+WHERE c.decided_rank IS NULL OR a.rank < c.decided_rank
+   OR (a.rank = c.decided_rank AND a.attempt_id <= c.decided_attempt_id)
+UNION ALL
+SELECT pend.domain, 1, 'https://' || pend.domain, NULL, NULL, 'connection', 'no stored response'
+FROM pend WHERE pend.domain NOT IN (SELECT domain FROM fetch_attempts)
+"""
+
+UNREACHABLE_REASONS_SQL = f"""
+WITH {_CRAWLS_SQL}, {_PENDING_DOMAINS}
+SELECT website_reason, count(*) AS domains, CAST(coalesce(sum(pending_rows), 0) AS BIGINT) AS pending_rows
+FROM latest LEFT JOIN pend USING (domain)
+WHERE website_status = 'unreachable'
+GROUP BY website_reason
+"""
+
+STALE_CRAWLS_SQL = f"""
+WITH {_CRAWLS_SQL}, {_PENDING_DOMAINS},
+ref AS (SELECT max(fetched_at) AS ref FROM fetch_attempts)
+SELECT l.domain, l.started_at AS crawled_at,
+       CAST(floor((epoch_us(ref.ref) - epoch_us(l.started_at)) / 86400000000.0) AS BIGINT) AS age_days,
+       l.website_status
+FROM latest l JOIN pend USING (domain), ref
+WHERE l.started_at < ref.ref - INTERVAL 60 DAY
+"""

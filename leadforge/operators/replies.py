@@ -27,6 +27,7 @@ from leadforge.config import (
     Profile,
 )
 from leadforge.functions import replies as R
+from leadforge.functions import sql_text as _q
 from leadforge.functions.text import strip_ws
 
 MAX_ATTEMPTS = 3
@@ -286,3 +287,83 @@ def render_prompts(snips: DataFrame, profile: Profile) -> DataFrame:
         F.lit("Website text:\n"), F.coalesce(F.col(profile.snippet_column), F.lit("")),
     )
     return snips.select("domain", F.lit(profile.name).alias("prompt_profile"), prompt.alias("prompt"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the operators return.
+
+
+def _error_class_sql(e: str) -> str:
+    return (
+        f"CASE WHEN contains({e}, '429') OR contains(lower({e}), 'quota') THEN 'quota' "
+        f"WHEN contains({e}, '403') OR contains({e}, 'SERVICE_DISABLED') THEN 'disabled' "
+        f"WHEN contains({e}, 'Empty response') THEN 'empty' ELSE 'fatal' END"
+    )
+
+
+_TRIMMED = _q.strip("reply")
+_FENCED = _q.strip(f"split_part({_TRIMMED}, '```', 2)")
+_STRIPPED_SQL = f"CASE WHEN starts_with({_TRIMMED}, '```') THEN {_FENCED} ELSE {_TRIMMED} END"
+
+_ATTEMPTS_SQL = f"""
+dedup AS (SELECT DISTINCT * FROM model_replies),
+stripped AS (SELECT *, {_STRIPPED_SQL} AS stripped FROM dedup),
+spans AS (SELECT *, nullif(regexp_extract(stripped, '(?s)\\{{.*\\}}'), '') AS json_text FROM stripped),
+classed AS (
+  SELECT *, CASE WHEN error IS NOT NULL THEN {_error_class_sql('error')}
+                 WHEN reply IS NULL OR {_q.strip('reply')} = '' THEN 'empty'
+                 WHEN json_text IS NOT NULL THEN 'success'
+                 ELSE {_error_class_sql("('Could not extract JSON from response: ' || stripped)")} END AS attempt_class
+  FROM spans
+)
+"""
+
+STRIP_FENCES_SQL = f"""
+SELECT DISTINCT reply_id, {_STRIPPED_SQL} AS stripped FROM model_replies WHERE reply IS NOT NULL
+"""
+
+EXTRACT_JSON_SQL = f"""
+WITH s AS (SELECT DISTINCT reply_id, {_STRIPPED_SQL} AS stripped FROM model_replies WHERE reply IS NOT NULL)
+SELECT reply_id, nullif(regexp_extract(stripped, '(?s)\\{{.*\\}}'), '') AS json_text FROM s
+"""
+
+_REQUESTS_SQL = f"""
+{_ATTEMPTS_SQL},
+req AS (
+  SELECT request_id, min(domain) AS domain, min(prompt_profile) AS prompt_profile,
+         min(requested_at) AS started_at,
+         arg_min(attempt_class, (attempt, reply_id)) FILTER (
+           WHERE attempt BETWEEN 1 AND 3 AND attempt_class IN ('success', 'fatal')) AS decided_class,
+         arg_min(attempt, (attempt, reply_id)) FILTER (
+           WHERE attempt BETWEEN 1 AND 3 AND attempt_class IN ('success', 'fatal')) AS decided_attempt,
+         arg_min(json_text, (attempt, reply_id)) FILTER (
+           WHERE attempt BETWEEN 1 AND 3 AND attempt_class IN ('success', 'fatal')) AS decided_json,
+         count(DISTINCT reply_id) AS n_attempts
+  FROM classed GROUP BY request_id
+),
+resolved AS (
+  SELECT request_id, domain, prompt_profile, coalesce(decided_class, 'exhausted') AS outcome,
+         CAST(decided_attempt AS INTEGER) AS decided_attempt,
+         CASE WHEN decided_class = 'success' THEN decided_json END AS json_text,
+         row_number() OVER (PARTITION BY domain, prompt_profile ORDER BY started_at DESC, request_id DESC) = 1 AS is_latest,
+         n_attempts
+  FROM req
+)
+"""
+
+RESOLVE_REPLIES_SQL = f"""
+WITH {_REQUESTS_SQL}
+SELECT request_id, domain, prompt_profile, outcome, decided_attempt, json_text, is_latest FROM resolved
+"""
+
+REPLY_OUTCOME_COUNTS_SQL = f"""
+WITH {_REQUESTS_SQL}
+SELECT prompt_profile, outcome, count(*) AS requests, CAST(sum(n_attempts) AS BIGINT) AS attempts,
+       count(DISTINCT domain) AS domains
+FROM resolved GROUP BY prompt_profile, outcome
+"""
+
+MODEL_ERRORS_BY_HOUR_SQL = f"""
+WITH {_ATTEMPTS_SQL}
+SELECT date_trunc('hour', requested_at) AS window_start, attempt_class, count(*) AS attempts
+FROM classed GROUP BY 1, 2
+"""

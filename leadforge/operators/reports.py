@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadforge.functions import sql_text as _q
 from leadforge.functions.text import html_to_text, strip_ws
 from leadforge.functions.values import country_key, domain_key, has_domain, is_pending
 from leadforge.operators.leads import distinct_leads, flag_email_providers, pending_domains
@@ -216,3 +217,56 @@ def approx_page_length_quantiles(attempts: DataFrame, accuracy: int = QUANTILE_A
         F.col("tq")[0].cast("bigint").alias("text_p50"), F.col("tq")[1].cast("bigint").alias("text_p90"),
         "over_4000", "over_3000",
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the operators return.
+
+LEADS_BY_COUNTRY_SQL = f"""
+WITH l AS (SELECT DISTINCT lead_id, country, category FROM leads)
+SELECT {_q.country_key()} AS country_key, count(*) AS leads,
+       count(*) FILTER (WHERE {_q.pending()}) AS pending,
+       count(*) FILTER (WHERE NOT {_q.pending()}) AS classified
+FROM l GROUP BY 1
+"""
+
+LATE_LEADS_BY_DAY_SQL = """
+WITH l AS (SELECT DISTINCT lead_id, signed_up_at, ingested_at FROM leads)
+SELECT CAST(signed_up_at AS DATE) AS signup_date, count(*) AS leads,
+       count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(signed_up_at) > 86400000000) AS late_leads,
+       max(epoch_us(ingested_at) - epoch_us(signed_up_at)) / 3600000000.0 AS max_lag_hours
+FROM l GROUP BY 1
+"""
+
+DOMAIN_ANSWER_CONFLICTS_SQL = f"""
+WITH l AS (SELECT DISTINCT lead_id, domain, category, company_size FROM leads
+           WHERE NOT {_q.pending()} AND {_q.has_domain()})
+SELECT lower({_q.strip('domain')}) AS domain_key, count(*) AS rows,
+       count(DISTINCT coalesce(category, chr(0))) AS categories,
+       count(DISTINCT coalesce(company_size, chr(0))) AS sizes
+FROM l GROUP BY 1 HAVING categories > 1 OR sizes > 1
+"""
+
+TOP_DOMAINS_BY_LEADS_SQL = f"""
+WITH l AS (SELECT DISTINCT lead_id, domain, category FROM leads),
+k AS (SELECT {_q.domain_key()} AS domain_key, category FROM l),
+c AS (SELECT domain_key, count(*) AS leads, count(*) FILTER (WHERE {_q.pending()}) AS pending
+      FROM k WHERE domain_key IS NOT NULL AND domain_key <> '' GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY leads DESC, domain_key ASC) AS INTEGER) AS rank, domain_key, leads, pending
+FROM c ORDER BY leads DESC, domain_key ASC LIMIT 20
+"""
+
+MODEL_LATENCY_STATS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM model_replies)
+SELECT prompt_profile, count(*) AS calls, count(error) AS error_calls, count(latency_s) AS timed_calls,
+       avg(latency_s) AS avg_latency_s, max(latency_s) AS max_latency_s, sum(latency_s) AS total_latency_s
+FROM r GROUP BY prompt_profile
+"""
+
+EMAIL_PROVIDER_AGREEMENT_SQL = f"""
+WITH l AS (SELECT DISTINCT lead_id, domain, category, email_provider FROM leads),
+p AS (SELECT DISTINCT lower(provider_domain) AS k FROM email_providers)
+SELECT p.k IS NOT NULL AS listed, l.email_provider AS stated, count(*) AS leads
+FROM l LEFT JOIN p ON {_q.domain_key('l.domain')} = p.k
+WHERE NOT {_q.pending('l.category')}
+GROUP BY 1, 2
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadforge.config import RESULT_COLUMNS
+from leadforge.functions import sql_text as _q
 from leadforge.functions.text import strip_ws
 from leadforge.functions.values import (
     category_ok,
@@ -116,3 +117,113 @@ def confidence_by_category(results: DataFrame) -> DataFrame:
         F.max(c).alias("max_confidence"),
         F.count_if((c < 0) | (c > 100)).alias("out_of_range"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the operators return.
+
+_LATEST_SQL = """
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY domain ORDER BY batch_id DESC, written_at DESC, result_id DESC) AS rn,
+           count(*) OVER (PARTITION BY domain) AS results
+    FROM batch_results
+  ) WHERE rn = 1
+)
+"""
+
+LATEST_RESULT_PER_DOMAIN_SQL = f"""
+WITH {_LATEST_SQL}
+SELECT domain, result_id, batch_id, category, company_size, email_provider, confidence,
+       other_industry_category, website, website_status, website_reason, outcome, profile,
+       written_at, results
+FROM latest
+"""
+
+CHECK_CATEGORY_SQL = """
+SELECT result_id, category, coalesce(category IN ('Technology and Software Development',
+  'Professional Services', 'Marketing and Advertising', 'E-commerce and Retail', 'Financial Service',
+  'Education and e-learning', 'Real Estate and Property Management', 'Healthcare',
+  'Logistics and Transportation', 'Manufacturing and Industrial', 'Other'), false) AS category_ok
+FROM batch_results
+"""
+
+CHECK_OTHER_INDUSTRY_SQL = f"""
+SELECT result_id, category, other_industry_category,
+  coalesce(CASE WHEN category = 'Other'
+       THEN other_industry_category IS NOT NULL AND other_industry_category <> 'N/A'
+            AND {_q.strip('other_industry_category')} <> ''
+       ELSE other_industry_category = 'N/A' END, false) AS other_ok
+FROM batch_results
+"""
+
+CHECK_SIZE_SQL = """
+SELECT result_id, company_size,
+  CAST(CASE company_size WHEN 'solo' THEN 1 WHEN '1 to 5' THEN 2 WHEN '5 to 20' THEN 3
+       WHEN '20 to 50' THEN 4 WHEN '50 to 100' THEN 5 WHEN '100 to 200' THEN 6
+       WHEN '200 to 500' THEN 7 WHEN '500+' THEN 8 END AS INTEGER) AS size_rank
+FROM batch_results
+"""
+
+BAND_CONFIDENCE_SQL = """
+SELECT result_id, confidence,
+  CASE WHEN confidence BETWEEN 90 AND 100 THEN 'Very confident'
+       WHEN confidence BETWEEN 70 AND 89 THEN 'Moderate confidence'
+       WHEN confidence BETWEEN 40 AND 69 THEN 'Low confidence'
+       WHEN confidence BETWEEN 0 AND 39 THEN 'Very low confidence' END AS confidence_band
+FROM batch_results
+"""
+
+CHECK_WEBSITE_LABEL_SQL = """
+SELECT result_id, website, website_status,
+  coalesce(website IN ('unreachable', 'no_info', 'little_info', 'much_info'), false) AS label_ok,
+  coalesce(website IN ('unreachable', 'no_info', 'little_info', 'much_info')
+           AND ((website_status = 'unreachable') = (website = 'unreachable')), false) AS consistent
+FROM batch_results WHERE outcome = 'ok'
+"""
+
+MERGE_RESULTS_INTO_LEADS_SQL = f"""
+WITH {_LATEST_SQL}
+SELECT l.lead_id, l.domain,
+  CASE WHEN m THEN r.category ELSE l.category END AS category,
+  CASE WHEN m THEN r.company_size ELSE l.company_size END AS company_size,
+  CASE WHEN m THEN r.email_provider ELSE l.email_provider END AS email_provider,
+  CASE WHEN m THEN r.confidence ELSE {_q.confidence('l.confidence')} END AS confidence,
+  CASE WHEN m THEN r.other_industry_category ELSE l.other_industry_category END AS other_industry_category,
+  CASE WHEN m THEN r.website ELSE l.website END AS website,
+  CASE WHEN m THEN r.website_status ELSE l.website_status END AS website_status,
+  CASE WHEN m THEN r.website_reason ELSE l.website_reason END AS website_reason,
+  m AS merged
+FROM (SELECT *, {_q.pending('category')} AS p FROM leads) l
+LEFT JOIN latest r ON r.domain = l.domain,
+LATERAL (SELECT coalesce(l.p AND r.domain IS NOT NULL, false) AS m)
+"""
+
+RETRY_FAILED_DOMAINS_SQL = f"""
+WITH {_LATEST_SQL},
+fails AS (SELECT domain, count(*) FILTER (WHERE outcome <> 'ok') AS failures FROM batch_results GROUP BY domain),
+pend AS (SELECT domain, count(*) AS pending_rows FROM leads WHERE {_q.pending()} GROUP BY domain)
+SELECT latest.domain, batch_id AS last_batch_id, outcome AS last_outcome, pending_rows, failures
+FROM latest JOIN pend USING (domain) JOIN fails USING (domain)
+WHERE outcome IN ('failed', 'invalid_json')
+"""
+
+RESULT_DISAGREEMENTS_SQL = """
+WITH ok AS (SELECT * FROM batch_results WHERE outcome = 'ok'),
+g AS (
+  SELECT domain, count(*) AS ok_results,
+         count(DISTINCT coalesce(category, chr(0) || 'null')) AS categories,
+         count(DISTINCT coalesce(company_size, chr(0) || 'null')) AS sizes,
+         arg_min(category, (batch_id, result_id)) AS first_category,
+         arg_max(category, (batch_id, result_id)) AS last_category
+  FROM ok GROUP BY domain
+)
+SELECT * FROM g WHERE ok_results >= 2 AND (categories > 1 OR sizes > 1)
+"""
+
+CONFIDENCE_BY_CATEGORY_SQL = f"""
+WITH {_LATEST_SQL}
+SELECT category, count(*) AS domains, avg(confidence) AS avg_confidence,
+       min(confidence) AS min_confidence, max(confidence) AS max_confidence,
+       count(*) FILTER (WHERE confidence < 0 OR confidence > 100) AS out_of_range
+FROM latest WHERE outcome = 'ok' GROUP BY category
+"""
