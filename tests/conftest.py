@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from leadforge.session import configure
+
 TABLES = ("leads", "lead_files", "fetch_attempts", "model_replies", "batch_results", "email_providers")
 
 
@@ -25,6 +27,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    configure(session)
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="leadforge-tests-"))
     yield session
