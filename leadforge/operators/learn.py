@@ -46,12 +46,16 @@ class TextModel:
     labels: list[str]
 
 
-def _pipeline() -> Pipeline:
+# L2 strength per target: size has a weaker signal in the text, so it is held closer to the prior.
+REG_PARAM = {"category": 0.01, "size": 0.1}
+
+
+def _pipeline(reg_param: float) -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=NUM_FEATURES),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(family="multinomial", maxIter=60, regParam=0.01, elasticNetParam=0.0),
+        LogisticRegression(family="multinomial", maxIter=60, regParam=reg_param, elasticNetParam=0.0),
     ])
 
 
@@ -67,11 +71,11 @@ def labelled_texts(results: DataFrame, attempts: DataFrame, label: str) -> DataF
     return cur.join(reachable_snippets(attempts), "domain")
 
 
-def fit_text_model(labelled: DataFrame) -> TextModel:
-    """Fit on the labelled domains outside the held-out fifth."""
+def fit_text_model(labelled: DataFrame, target: str) -> TextModel:
+    """Fit on the labelled domains outside the held-out fifth; ``target`` is 'category' or 'size'."""
     train = labelled.filter(~is_held_out(F.col("domain")))
     indexer = StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="alphabetAsc").fit(train)
-    model = _pipeline().fit(indexer.transform(train))
+    model = _pipeline(REG_PARAM[target]).fit(indexer.transform(train))
     return TextModel(model, list(indexer.labelsArray[0]))
 
 
@@ -100,7 +104,7 @@ def _pending_reachable(leads: DataFrame, attempts: DataFrame) -> DataFrame:
 
 def learn_category_from_text(results: DataFrame, attempts: DataFrame, leads: DataFrame) -> DataFrame:
     """Predicted category and its probability for pending domains with a reachable site."""
-    model = fit_text_model(labelled_texts(results, attempts, "category"))
+    model = fit_text_model(labelled_texts(results, attempts, "category"), "category")
     pred = _predict(model, _pending_reachable(leads, attempts))
     idx = F.col("prediction").cast("int")
     return pred.select(
@@ -145,7 +149,7 @@ def evaluate_size(model: TextModel, labelled: DataFrame) -> DataFrame:
 
 def learn_size_from_text(results: DataFrame, attempts: DataFrame, leads: DataFrame) -> DataFrame:
     """Predicted size bucket, its rank and probability for pending domains with a reachable site."""
-    model = fit_text_model(labelled_texts(results, attempts, "size"))
+    model = fit_text_model(labelled_texts(results, attempts, "size"), "size")
     pred = _size_predictions(model, _pending_reachable(leads, attempts))
     sizes = F.array(*[F.lit(s) for s in SIZES])
     return pred.select(
