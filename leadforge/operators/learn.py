@@ -23,9 +23,10 @@ from leadforge.functions.values import category_ok, domain_key, is_pending, size
 from leadforge.operators.leads import pending_domains
 from leadforge.operators.probes import probe_texts, snippets
 from leadforge.operators.results import latest_result_per_domain
+from leadforge.session import checkpoint_root
 
 HOLDOUT_BUCKETS = 5
-NUM_FEATURES = 1 << 16
+NUM_FEATURES = 1 << 14
 
 
 def is_held_out(domain) -> F.Column:
@@ -34,8 +35,10 @@ def is_held_out(domain) -> F.Column:
 
 
 def reachable_snippets(attempts: DataFrame) -> DataFrame:
+    """4000-character snippets of reachable domains, checkpointed: training and scoring both read them."""
+    checkpoint_root(attempts.sparkSession)
     s = snippets(probe_texts(attempts)).filter(F.col("website_status") == "reachable")
-    return s.select("domain", F.col("snippet_4000").alias("text"))
+    return s.select("domain", F.col("snippet_4000").alias("text")).checkpoint()
 
 
 @dataclass
@@ -55,11 +58,11 @@ def _pipeline(reg_param: float) -> Pipeline:
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=NUM_FEATURES),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(family="multinomial", maxIter=60, regParam=reg_param, elasticNetParam=0.0),
+        LogisticRegression(family="multinomial", maxIter=30, regParam=reg_param, elasticNetParam=0.0),
     ])
 
 
-def labelled_texts(results: DataFrame, attempts: DataFrame, label: str) -> DataFrame:
+def labelled_texts(results: DataFrame, attempts: DataFrame, label: str, snips: DataFrame | None = None) -> DataFrame:
     """Current 'ok' answers with a valid label, joined to the domain's reachable snippet."""
     cur = latest_result_per_domain(results).filter(F.col("outcome") == "ok")
     if label == "category":
@@ -68,12 +71,12 @@ def labelled_texts(results: DataFrame, attempts: DataFrame, label: str) -> DataF
         cur = cur.filter(size_rank(F.col("company_size")).isNotNull()).select(
             "domain", F.col("company_size").alias("label_text")
         )
-    return cur.join(reachable_snippets(attempts), "domain")
+    return cur.join(snips if snips is not None else reachable_snippets(attempts), "domain")
 
 
 def fit_text_model(labelled: DataFrame, target: str) -> TextModel:
     """Fit on the labelled domains outside the held-out fifth; ``target`` is 'category' or 'size'."""
-    train = labelled.filter(~is_held_out(F.col("domain")))
+    train = labelled.filter(~is_held_out(F.col("domain"))).cache()
     indexer = StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="alphabetAsc").fit(train)
     model = _pipeline(REG_PARAM[target]).fit(indexer.transform(train))
     return TextModel(model, list(indexer.labelsArray[0]))
@@ -98,14 +101,15 @@ def evaluate_category(model: TextModel, labelled: DataFrame) -> DataFrame:
     )
 
 
-def _pending_reachable(leads: DataFrame, attempts: DataFrame) -> DataFrame:
-    return pending_domains(leads).select("domain").join(reachable_snippets(attempts), "domain")
+def _pending_reachable(leads: DataFrame, snips: DataFrame) -> DataFrame:
+    return pending_domains(leads).select("domain").join(snips, "domain")
 
 
 def learn_category_from_text(results: DataFrame, attempts: DataFrame, leads: DataFrame) -> DataFrame:
     """Predicted category and its probability for pending domains with a reachable site."""
-    model = fit_text_model(labelled_texts(results, attempts, "category"), "category")
-    pred = _predict(model, _pending_reachable(leads, attempts))
+    snips = reachable_snippets(attempts)
+    model = fit_text_model(labelled_texts(results, attempts, "category", snips), "category")
+    pred = _predict(model, _pending_reachable(leads, snips))
     idx = F.col("prediction").cast("int")
     return pred.select(
         "domain",
@@ -149,8 +153,9 @@ def evaluate_size(model: TextModel, labelled: DataFrame) -> DataFrame:
 
 def learn_size_from_text(results: DataFrame, attempts: DataFrame, leads: DataFrame) -> DataFrame:
     """Predicted size bucket, its rank and probability for pending domains with a reachable site."""
-    model = fit_text_model(labelled_texts(results, attempts, "size"), "size")
-    pred = _size_predictions(model, _pending_reachable(leads, attempts))
+    snips = reachable_snippets(attempts)
+    model = fit_text_model(labelled_texts(results, attempts, "size", snips), "size")
+    pred = _size_predictions(model, _pending_reachable(leads, snips))
     sizes = F.array(*[F.lit(s) for s in SIZES])
     return pred.select(
         "domain", F.element_at(sizes, F.col("size_rank")).alias("predicted_size"), "size_rank", "score"
