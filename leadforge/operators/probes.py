@@ -307,6 +307,10 @@ _PENDING_DOMAINS = (
     f"pend AS (SELECT domain, count(*) AS pending_rows FROM leads "
     f"WHERE {_q.pending()} AND {_q.has_domain()} GROUP BY domain)"
 )
+_PENDING_ROWS = (
+    f"pend_rows AS (SELECT domain, count(*) AS pending_rows FROM leads "
+    f"WHERE {_q.pending()} AND domain IS NOT NULL GROUP BY domain)"
+)
 
 FETCH_SITES_SQL = f"""
 WITH {_CRAWLS_SQL}, {_PENDING_DOMAINS}
@@ -321,9 +325,9 @@ FROM pend WHERE pend.domain NOT IN (SELECT domain FROM fetch_attempts)
 """
 
 UNREACHABLE_REASONS_SQL = f"""
-WITH {_CRAWLS_SQL}, {_PENDING_DOMAINS}
+WITH {_CRAWLS_SQL}, {_PENDING_ROWS}
 SELECT website_reason, count(*) AS domains, CAST(coalesce(sum(pending_rows), 0) AS BIGINT) AS pending_rows
-FROM latest LEFT JOIN pend USING (domain)
+FROM latest LEFT JOIN pend_rows USING (domain)
 WHERE website_status = 'unreachable'
 GROUP BY website_reason
 """

@@ -57,8 +57,10 @@ def domain_answer_conflicts(leads: DataFrame) -> DataFrame:
 
 def top_domains_by_leads(leads: DataFrame, k: int = 20) -> DataFrame:
     """The k domain keys with most leads; the limit is the report itself."""
-    rows = distinct_leads(leads).select(domain_key(F.col("domain")).alias("domain_key"), "category")
-    counts = rows.filter(F.col("domain_key").isNotNull() & (F.col("domain_key") != "")).groupBy("domain_key").agg(
+    rows = distinct_leads(leads).filter(F.col("domain").isNotNull() & (strip_ws(F.col("domain")) != "")).select(
+        domain_key(F.col("domain")).alias("domain_key"), "category"
+    )
+    counts = rows.groupBy("domain_key").agg(
         F.count(F.lit(1)).alias("leads"), F.count_if(is_pending(F.col("category"))).alias("pending")
     )
     order = [F.col("leads").desc(), F.col("domain_key").asc()]
@@ -70,7 +72,11 @@ def top_domains_by_leads(leads: DataFrame, k: int = 20) -> DataFrame:
 
 def unreachable_reasons(attempts: DataFrame, leads: DataFrame) -> DataFrame:
     down = resolve_probes(attempts).filter(F.col("website_status") == "unreachable")
-    pend = pending_domains(leads).select("domain", "pending_rows")
+    pend = (
+        leads.filter(is_pending(F.col("category")) & F.col("domain").isNotNull())
+        .groupBy("domain")
+        .agg(F.count(F.lit(1)).alias("pending_rows"))
+    )
     j = down.join(pend, "domain", "left")
     return j.groupBy("website_reason").agg(
         F.count(F.lit(1)).alias("domains"),
@@ -248,9 +254,10 @@ FROM l GROUP BY 1 HAVING categories > 1 OR sizes > 1
 
 TOP_DOMAINS_BY_LEADS_SQL = f"""
 WITH l AS (SELECT DISTINCT lead_id, domain, category FROM leads),
-k AS (SELECT {_q.domain_key()} AS domain_key, category FROM l),
+k AS (SELECT {_q.domain_key()} AS domain_key, category,
+             domain IS NOT NULL AND {_q.strip('domain')} <> '' AS keep FROM l),
 c AS (SELECT domain_key, count(*) AS leads, count(*) FILTER (WHERE {_q.pending()}) AS pending
-      FROM k WHERE domain_key IS NOT NULL AND domain_key <> '' GROUP BY 1)
+      FROM k WHERE keep GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY leads DESC, domain_key ASC) AS INTEGER) AS rank, domain_key, leads, pending
 FROM c ORDER BY leads DESC, domain_key ASC LIMIT 20
 """
