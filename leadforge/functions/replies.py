@@ -50,14 +50,18 @@ def attempt_class(error: Column, reply: Column, stripped: Column, json_text: Col
 def strict_json_object(json_text: Column) -> Column:
     """True when the text is exactly one standard JSON object (white space around allowed).
 
-    Spark's JSON parser stops after the first value, so the text is wrapped in an array:
-    a second value then makes the parse fail, or shows as a second element.
+    Spark's JSON parser stops after the first complete value and ignores what follows,
+    so the text is parsed inside two wrappers: as the only element of an array and as
+    the value of an object. Any second value, or a stray bracket closing either wrapper
+    early, makes one of the two parses fail.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), json_text, F.lit("]")))
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    second = F.try_variant_get(wrapped, "$[1]", "variant")
+    in_array = F.try_parse_json(F.concat(F.lit("["), json_text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), json_text, F.lit("}")))
+    first = F.try_variant_get(in_array, "$[0]", "variant")
+    second = F.try_variant_get(in_array, "$[1]", "variant")
     is_object = F.schema_of_variant(first).startswith("OBJECT")
-    return F.coalesce(wrapped.isNotNull() & second.isNull() & is_object, F.lit(False))
+    ok = in_array.isNotNull() & in_object.isNotNull() & second.isNull() & is_object
+    return F.coalesce(ok, F.lit(False))
 
 
 def variant_text(value: Column) -> Column:

@@ -66,6 +66,10 @@ def test_extract_json(spark, text, span):
     ('{"a": 1, "a": 2}', True),
     ("{}", True),
     ('{"a": 1 // note\n}', False),
+    ('{"a": 1}] [{"b": 2}', False),
+    ('{"a": 1}, "w": {"x": 2}', False),
+    ('{"a": "line\nbreak"}', False),
+    ('{"a": 01}', False),
 ])
 def test_strict_json(spark, text, valid):
     assert one(spark, R.strict_json_object, text) is valid
