@@ -18,6 +18,7 @@ from leadforge.config import NO_CRAWL_REASON, NO_CRAWL_STATUS
 from leadforge.functions import sql_text as _q
 from leadforge.functions.text import html_to_text
 from leadforge.functions.values import size_from_text
+from leadforge.session import spread_small_input
 
 GRADE_LOW = 200
 GRADE_HIGH = 1500
@@ -122,9 +123,8 @@ def probe_texts(attempts: DataFrame) -> DataFrame:
 
 def extract_text(attempts: DataFrame) -> DataFrame:
     """Visible text of every stored page."""
-    return attempts.filter(F.col("html").isNotNull()).select(
-        "attempt_id", html_to_text(F.col("html")).alias("site_text")
-    )
+    pages = spread_small_input(attempts.filter(F.col("html").isNotNull()).select("attempt_id", "html"))
+    return pages.select("attempt_id", html_to_text(F.col("html")).alias("site_text"))
 
 
 def snippets(texts: DataFrame) -> DataFrame:
