@@ -359,3 +359,8 @@ def learn_size_from_text(spark: SparkSession, folder: str) -> DataFrame:
 def learn_email_provider_domains(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return ML.learn_email_provider_domains(t.leads, t.email_providers, t.fetch_attempts)
+
+
+def backlog_by_source_file(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return REP.backlog_by_source_file(t.leads, t.email_providers)

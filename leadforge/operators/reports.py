@@ -279,3 +279,32 @@ FROM l LEFT JOIN p ON {_q.domain_key('l.domain')} = p.k
 WHERE NOT {_q.pending('l.category')}
 GROUP BY 1, 2
 """
+
+
+def backlog_by_source_file(leads: DataFrame, providers: DataFrame) -> DataFrame:
+    """Per upload file: leads, pending leads, pending leads with a usable domain, and leads on a
+    listed e-mail service (which no site probe can classify), to see which uploads need work."""
+    flags = flag_email_providers(leads, providers).select("lead_id", "is_listed_provider")
+    rows = distinct_leads(leads).select(
+        "lead_id", "source_file",
+        is_pending(F.col("category")).alias("p"),
+        (is_pending(F.col("category")) & has_domain(F.col("domain"))).alias("w"),
+    ).join(flags, "lead_id")
+    return rows.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("leads"),
+        F.count_if(F.col("p")).alias("pending"),
+        F.count_if(F.col("w")).alias("pending_with_domain"),
+        F.count_if(F.col("is_listed_provider")).alias("on_mail_services"),
+    )
+
+
+BACKLOG_BY_SOURCE_FILE_SQL = f"""
+WITH l AS (SELECT DISTINCT lead_id, source_file, domain, category FROM leads),
+p AS (SELECT DISTINCT lower(provider_domain) AS k FROM email_providers)
+SELECT source_file, count(*) AS leads,
+       count(*) FILTER (WHERE {_q.pending()}) AS pending,
+       count(*) FILTER (WHERE {_q.pending()} AND {_q.has_domain()}) AS pending_with_domain,
+       count(*) FILTER (WHERE p.k IS NOT NULL) AS on_mail_services
+FROM l LEFT JOIN p ON {_q.domain_key('l.domain')} = p.k
+GROUP BY source_file
+"""

@@ -43,6 +43,7 @@ REFERENCE_SQL = {
     "top_domains_by_leads": reports.TOP_DOMAINS_BY_LEADS_SQL,
     "model_latency_stats": reports.MODEL_LATENCY_STATS_SQL,
     "email_provider_agreement": reports.EMAIL_PROVIDER_AGREEMENT_SQL,
+    "backlog_by_source_file": reports.BACKLOG_BY_SOURCE_FILE_SQL,
 }
 
 
