@@ -8,7 +8,6 @@ new run folder under the session's checkpoint root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leadforge.config import BULK, EVIDENCE, STANDARD
 from leadforge.operators import leads as L

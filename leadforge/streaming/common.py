@@ -8,8 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadforge.session import configure
-
 
 def stream_glob(folder: str, name: str) -> str:
     """Stream source path for ``folder/name.parquet``; a glob, since a file stream needs a folder or pattern."""
@@ -82,7 +80,3 @@ def unseen_rows(
         .select(key)
     )
     return rows.join(seen, key, "left_anti")
-
-
-def configured(spark: SparkSession) -> SparkSession:
-    return configure(spark)

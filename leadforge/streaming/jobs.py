@@ -11,7 +11,7 @@ from leadforge.config import RESULT_COLUMNS, STANDARD
 from leadforge.functions.replies import error_class
 from leadforge.functions.values import has_domain, is_pending
 from leadforge.operators.leads import conform_schema
-from leadforge.operators.probes import crawl_summaries, response_status, error_reason
+from leadforge.operators.probes import error_reason, response_status
 from leadforge.plans.enrich import domain_probes, domain_requests, result_rows, work_domains
 from leadforge.session import configure, run_folder
 from leadforge.streaming.common import exists, read_stream, run_available, unseen_rows, write_batch
