@@ -34,6 +34,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:
     """Write one micro-batch's rows under ``batch_id``, replacing only what that batch wrote before."""
     out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    if partition_cols:
+        # One task per partition value writes its files, instead of every task writing one per value.
+        out = out.repartition(*partition_cols)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

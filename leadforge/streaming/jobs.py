@@ -27,12 +27,15 @@ def _folders(spark: SparkSession, job: str, out_dir: str | None):
 def stream_dedupe_leads(spark: SparkSession, folder: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Load leads as a stream, emitting each lead_id once; returns the emitted rows."""
     configure(spark)
-    root, ckpt, sink = _folders(spark, "stream_dedupe_leads", out_dir)
+    root, ckpt, seen = _folders(spark, "stream_dedupe_leads", out_dir)
+    sink = os.path.join(root, "leads")
     cols = ["lead_id", "domain", "category", "ingested_at"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = unseen_rows(spark, batch.select(*cols), "lead_id", "ingested_at", sink, batch_id)
-        write_batch(rows, sink, batch_id, ("day",))
+        rows = unseen_rows(spark, batch.select(*cols), "lead_id", "ingested_at", seen, batch_id).cache()
+        write_batch(rows.select("lead_id", "day"), seen, batch_id, ("day",))
+        write_batch(rows.select(*cols), sink, batch_id)
+        rows.unpersist()
 
     run_available(read_stream(spark, folder, "leads", max_files), handle, ckpt)
     return spark.read.parquet(sink).select(*cols)
