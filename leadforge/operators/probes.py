@@ -177,8 +177,16 @@ def fetch_sites(domains: DataFrame, attempts: DataFrame) -> DataFrame:
     latest = latest_crawls(crawl_summaries(attempts)).select(
         "domain", "crawl_id", "decided_rank", "decided_attempt_id"
     )
-    wanted = domains.select("domain").distinct().join(latest, "domain", "left")
-    crawled = wanted.filter(F.col("crawl_id").isNotNull()).select(
+    return attempts_until_decision(domains.select("domain").distinct().join(latest, "domain", "left"), attempts)
+
+
+def attempts_until_decision(decisions: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Attempts of each domain's chosen crawl up to its deciding attempt.
+
+    ``decisions`` holds domain, crawl_id, decided_rank and decided_attempt_id, with a null
+    crawl_id for a domain that has no crawl; that domain gets one connection-error row.
+    """
+    crawled = decisions.filter(F.col("crawl_id").isNotNull()).select(
         "crawl_id", "decided_rank", "decided_attempt_id"
     )
     kept = attempts.join(crawled, "crawl_id").filter(
@@ -187,7 +195,7 @@ def fetch_sites(domains: DataFrame, attempts: DataFrame) -> DataFrame:
         | ((F.col("rank") == F.col("decided_rank")) & (F.col("attempt_id") <= F.col("decided_attempt_id")))
     )
     cols = ["domain", "rank", "url", "status_code", "content_type", "error_kind", "error_message"]
-    missing = wanted.filter(F.col("crawl_id").isNull()).select(
+    missing = decisions.filter(F.col("crawl_id").isNull()).select(
         "domain",
         F.lit(1).cast("int").alias("rank"),
         F.concat(F.lit("https://"), F.col("domain")).alias("url"),

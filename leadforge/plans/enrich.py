@@ -23,7 +23,13 @@ from pyspark.sql import functions as F
 from leadforge.config import RESULT_COLUMNS, STANDARD, Profile
 from leadforge.functions.values import has_domain, is_pending, size_from_text
 from leadforge.operators.leads import conform_schema, pending_with_domain
-from leadforge.operators.probes import fetch_sites, probe_texts, snippets, with_probe_defaults
+from leadforge.operators.probes import (
+    attempts_until_decision,
+    fetch_sites,
+    probe_texts,
+    snippets,
+    with_probe_defaults,
+)
 from leadforge.operators.replies import domain_results, resolve_replies
 from leadforge.session import configure, run_folder
 
@@ -51,7 +57,7 @@ def domain_probes(work: DataFrame, attempts: DataFrame) -> DataFrame:
     texts = snippets(probe_texts(crawl))
     probes = work.join(texts, "domain", "left")
     probes = with_probe_defaults(probes).select(
-        "domain", "crawl_id", "website_status", "website_reason", "decided_rank",
+        "domain", "crawl_id", "website_status", "website_reason", "decided_rank", "decided_attempt_id",
         F.coalesce(F.col("snippet_4000"), F.lit("")).alias("snippet_4000"),
         F.coalesce(F.col("snippet_3000"), F.lit("")).alias("snippet_3000"),
         F.coalesce(F.col("text_length"), F.lit(0).cast("bigint")).alias("text_length"),
@@ -134,8 +140,8 @@ def enrich_leads(
         return spark.read.parquet(path)
 
     work = write(work_domains(conformed), "work")
-    write(fetch_sites(work, attempts), "attempts")
     probes = write(domain_probes(work, attempts), "probes")
+    write(attempts_until_decision(probes, attempts), "attempts")
     requests = write(domain_requests(work, replies, profile), "replies")
     results = write(result_rows(requests, probes, profile), "results")
     return write(merge_results(conformed, results), "leads")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leadforge.config import BULK, RESULT_COLUMNS, STANDARD
 from leadforge.functions.values import coerce_confidence, has_domain, is_pending
+from leadforge.operators.probes import fetch_sites
 from leadforge.plans.enrich import enrich_leads, run_metrics
 from leadforge.sources.tables import Tables
 
@@ -43,6 +44,10 @@ def test_enrich_laws(spark, tables, scratch, profile):
     )
     assert per_domain.filter("n > 1").count() == 0
 
+    work = spark.read.parquet(os.path.join(scratch, "a", "work"))
+    written = spark.read.parquet(os.path.join(scratch, "a", "attempts"))
+    assert rows_of(written) == rows_of(fetch_sites(work, tables.fetch_attempts))
+
     again = enrich_leads(spark, out, tables.fetch_attempts, tables.model_replies, profile, os.path.join(scratch, "b"))
     changed = again.exceptAll(out)
     changed_ids = {r.lead_id for r in changed.select("lead_id").collect()}
