@@ -18,7 +18,7 @@ from leadforge.operators import reports as REP
 from leadforge.operators import results as RES
 from leadforge.operators import similarity as SIM
 from leadforge.plans import enrich as E
-from leadforge.session import configure, run_folder
+from leadforge.session import configure, materialize, run_folder
 from leadforge.sources import csv_files as CSV
 from leadforge.sources.tables import Tables
 from leadforge.streaming import jobs as S
@@ -165,8 +165,9 @@ def check_reply_contract(spark: SparkSession, folder: str) -> DataFrame:
 def render_prompts(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     work = L.pending_domains(t.leads).select("domain")
-    probes = E.domain_probes(work, t.fetch_attempts)
-    return RP.render_prompts(probes, STANDARD)
+    probes = materialize(E.domain_probes(work, t.fetch_attempts))
+    prompts = [RP.render_prompts(probes, p) for p in (STANDARD, BULK, EVIDENCE)]
+    return prompts[0].unionByName(prompts[1]).unionByName(prompts[2])
 
 
 def reply_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from leadforge.functions.values import category_ok, domain_key, is_pending, size
 from leadforge.operators.leads import pending_domains
 from leadforge.operators.probes import probe_texts, snippets
 from leadforge.operators.results import latest_result_per_domain
-from leadforge.session import checkpoint_root
+from leadforge.session import materialize
 
 HOLDOUT_BUCKETS = 5
 NUM_FEATURES = 1 << 14
@@ -36,9 +36,8 @@ def is_held_out(domain) -> F.Column:
 
 def reachable_snippets(attempts: DataFrame) -> DataFrame:
     """4000-character snippets of reachable domains, checkpointed: training and scoring both read them."""
-    checkpoint_root(attempts.sparkSession)
     s = snippets(probe_texts(attempts)).filter(F.col("website_status") == "reachable")
-    return s.select("domain", F.col("snippet_4000").alias("text")).checkpoint()
+    return materialize(s.select("domain", F.col("snippet_4000").alias("text")))
 
 
 @dataclass

@@ -64,3 +64,16 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the checkpoint folder.
+
+    The rows are cached while the checkpoint is written, so the plan runs once, not twice;
+    the cache is released as soon as the checkpoint files exist.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.cache()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
