@@ -1,8 +1,9 @@
 """Text models that stand in for model calls: category and size from a site's visible text,
 and which domains behave like e-mail services.
 
-Training and scoring run as Spark ML pipelines (tokenizer, hashed term frequencies,
-IDF, multinomial logistic regression), distributed over the labelled domains. A fixed
+Training and scoring run as Spark ML pipelines (tokenizer, hashed term frequencies, then
+naive Bayes for the category and IDF with multinomial logistic regression for the size),
+distributed over the labelled domains. A fixed
 fifth of the labelled domains, chosen by a hash of the domain string, is held out of
 training so the quality can be measured.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -48,17 +49,28 @@ class TextModel:
     labels: list[str]
 
 
-# L2 strength per target: size has a weaker signal in the text, so it is held closer to the prior.
-REG_PARAM = {"category": 0.01, "size": 0.1}
+# L2 strength of the size model: the size signal in the text is weak, so it stays close to the prior.
+SIZE_REG_PARAM = 0.1
 
 
-def _pipeline(reg_param: float) -> Pipeline:
-    return Pipeline(stages=[
+def _tokens_and_counts() -> list:
+    return [
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=NUM_FEATURES),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(family="multinomial", maxIter=30, regParam=reg_param, elasticNetParam=0.0),
-    ])
+    ]
+
+
+def _pipeline(target: str) -> Pipeline:
+    """Category: multinomial naive Bayes on term counts, one pass over the data. Size: logistic
+    regression on TF-IDF, whose calibrated probabilities give a good median bucket."""
+    if target == "category":
+        stages = _tokens_and_counts() + [NaiveBayes(featuresCol="tf", modelType="multinomial", smoothing=1.0)]
+    else:
+        stages = _tokens_and_counts() + [
+            IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+            LogisticRegression(family="multinomial", maxIter=30, regParam=SIZE_REG_PARAM, elasticNetParam=0.0),
+        ]
+    return Pipeline(stages=stages)
 
 
 def labelled_texts(results: DataFrame, attempts: DataFrame, label: str, snips: DataFrame | None = None) -> DataFrame:
@@ -77,7 +89,7 @@ def fit_text_model(labelled: DataFrame, target: str) -> TextModel:
     """Fit on the labelled domains outside the held-out fifth; ``target`` is 'category' or 'size'."""
     train = labelled.filter(~is_held_out(F.col("domain"))).cache()
     indexer = StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="alphabetAsc").fit(train)
-    model = _pipeline(REG_PARAM[target]).fit(indexer.transform(train))
+    model = _pipeline(target).fit(indexer.transform(train))
     return TextModel(model, list(indexer.labelsArray[0]))
 
 
