@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadforge.llm import decontamination
+from leadforge.llm import decontamination, main_text, quality
 from leadforge.llm.common import documents
 from leadforge.session import configure
 from leadforge.sources.tables import read_table
@@ -14,3 +14,15 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats passages of the benchmark, and of which items."""
     configure(spark)
     return decontamination.contamination_report(documents(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of each raw web page, without the page furniture around it."""
+    configure(spark)
+    return main_text.extract_main_text(read_table(spark, folder, "pages"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule measures of each document, and whether it is kept given its host's record."""
+    configure(spark)
+    return quality.judge_quality(documents(spark, folder))
