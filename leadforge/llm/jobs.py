@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadforge.llm import decontamination, main_text, quality
+from leadforge.llm import decontamination, main_text, near_duplicates, quality
 from leadforge.llm.common import documents
 from leadforge.session import configure
 from leadforge.sources.tables import read_table
@@ -26,3 +26,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Rule measures of each document, and whether it is kept given its host's record."""
     configure(spark)
     return quality.judge_quality(documents(spark, folder))
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to, and which one of it stays."""
+    configure(spark)
+    return near_duplicates.near_duplicate_report(documents(spark, folder))
