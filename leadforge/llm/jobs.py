@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from leadforge.llm import decontamination, main_text, near_duplicates, quality
+from leadforge.llm import credentials, decontamination, main_text, near_duplicates, packing, quality
 from leadforge.llm.common import documents
 from leadforge.session import configure
 from leadforge.sources.tables import read_table
@@ -32,3 +34,20 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that each document belongs to, and which one of it stays."""
     configure(spark)
     return near_duplicates.near_duplicate_report(documents(spark, folder))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and tokens in each document, and credentials whose parts stand together."""
+    configure(spark)
+    return credentials.secrets_report(documents(spark, folder))
+
+
+def tokenizer_file() -> str:
+    """The tokenizer whose ids are packed, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in training sequences of 4096 tokens."""
+    configure(spark)
+    return packing.pack(documents(spark, folder), tokenizer_file())
