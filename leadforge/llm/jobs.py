@@ -6,7 +6,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadforge.llm import credentials, decontamination, main_text, near_duplicates, packing, quality
+from leadforge.llm import (
+    credentials,
+    decontamination,
+    language,
+    licences,
+    main_text,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    toxicity,
+)
 from leadforge.llm.common import documents
 from leadforge.session import configure
 from leadforge.sources.tables import read_table
@@ -51,3 +62,27 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in training sequences of 4096 tokens."""
     configure(spark)
     return packing.pack(documents(spark, folder), tokenizer_file())
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, from a network trained on the labelled ones."""
+    configure(spark)
+    return language.identify_languages(documents(spark, folder))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic, learned from the labels."""
+    configure(spark)
+    return toxicity.score_toxicity(documents(spark, folder), read_table(spark, folder, "labels"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document names e-mail and IP addresses, cards, phones and identifiers like them."""
+    configure(spark)
+    return personal_data.personal_data_report(documents(spark, folder))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licence each document is, and which ones its lines grant."""
+    configure(spark)
+    return licences.find_licences(documents(spark, folder))

@@ -36,8 +36,9 @@ CHUNKS, PLACES = 12, 4
 SIZE = CHUNKS * PLACES
 # In the second pass, pairs are tried up to this distance: at similarity 0.75 one in a hundred million is beyond it.
 FAR = 30
-# Smallest run hashes kept of each document, to foresee a pair's similarity; 4.5 standard errors are allowed for.
-SKETCH, SKETCH_SIMILARITY = 128, 0.58
+# Smallest run hashes kept of each document, to foresee a pair's similarity. Sets up to this size are whole and
+# tell it exactly, but for rare equal 32-bit hashes; for others 4.5 standard errors are allowed for.
+SKETCH, WHOLE_SIMILARITY, SKETCH_SIMILARITY = 256, 0.74, 0.62
 # Documents of a key that are compared at once.
 BLOCK = 4096
 # Ids that are sent to every executor to pick documents; beyond it the planner joins by shuffle.
@@ -148,15 +149,17 @@ def first_common_slot(same: np.ndarray) -> np.ndarray:
 
 
 def likely_similar(x: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
-    """Whether the similarity estimated from the smallest hashes of the union is high enough to look closer."""
-    out = np.zeros(len(others), bool)
-    for k, y in enumerate(others):
-        union = np.union1d(x, y)
-        if len(x) == SKETCH or len(y) == SKETCH:
-            union = union[:SKETCH]
-        both = np.isin(union, x, assume_unique=True) & np.isin(union, y, assume_unique=True)
-        out[k] = both.sum() >= SKETCH_SIMILARITY * len(union)
-    return out
+    """Whether the similarity to ``x``, seen in the range that both sets' kept hashes cover, is worth a closer look."""
+    top = np.uint64(1 << 32)
+    ends = np.array([y[-1] if len(y) == SKETCH else top for y in (x, *others)], np.uint64)
+    limit = np.minimum(ends[0], ends[1:])
+    owner = np.repeat(np.arange(len(others)), [len(y) for y in others])
+    flat = np.concatenate(others)
+    within = flat <= limit[owner]
+    equal = within & (x[np.minimum(np.searchsorted(x, flat), len(x) - 1)] == flat)
+    both = np.bincount(owner, equal, len(others))
+    union = np.searchsorted(x, limit, "right") + np.bincount(owner, within, len(others)) - both
+    return both >= np.where(limit == top, WHOLE_SIMILARITY, SKETCH_SIMILARITY) * union
 
 
 def apart_pairs(members: DataFrame, described: DataFrame) -> DataFrame:
@@ -192,6 +195,7 @@ def apart_pairs(members: DataFrame, described: DataFrame) -> DataFrame:
             other, same = other[near], same[near]
             if len(other):
                 other = other[first_common_slot(same) == slots[row]]
+            if len(other):
                 likely = likely_similar(smallest[row], [smallest[k] for k in other])
                 for k in other[likely]:
                     yield min(ids[row], ids[k]), max(ids[row], ids[k])
@@ -227,7 +231,7 @@ def apart_pairs(members: DataFrame, described: DataFrame) -> DataFrame:
             yield pairs_of(rest)
 
     return (
-        cells.join(described.select("id", "signature", "smallest"), "id")
+        cells.join(described.select(F.col("doc_id").alias("id"), "signature", "smallest"), "id")
         .repartition("key", "i", "j")
         .sortWithinPartitions("key", "i", "j")
         .select("key", "i", "j", "id", "slot", "component", "asks", "signature", "smallest")
@@ -249,7 +253,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     first = stored(
         described.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
         .dropDuplicates(["doc_id"])
-        .select(F.col("doc_id").alias("id"), "signature", "smallest"),
+        .select(F.col("doc_id").alias("id"), "signature"),
         "distinct_sets",
     )
     keys = file_under_keys(first)
@@ -279,7 +283,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .select("key", "slot", "id", "component", (F.col("component") != F.col("centre_component")).alias("apart")),
         "located_members",
     )
-    more = confirmed(stored(apart_pairs(apart, first), "remaining_pairs"), documents)
+    more = confirmed(stored(apart_pairs(apart, described), "remaining_pairs"), documents)
     merged = connected_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     found = stored(
         classes.join(merged.withColumnRenamed("node", "id"), "id", "left").select(*digest, F.coalesce("component", "id").alias("component_id")),
