@@ -18,7 +18,6 @@ from leadforge.config import NO_CRAWL_REASON, NO_CRAWL_STATUS
 from leadforge.functions import sql_text as _q
 from leadforge.functions.text import html_to_text
 from leadforge.functions.values import size_from_text
-from leadforge.session import spread_small_input
 
 GRADE_LOW = 200
 GRADE_HIGH = 1500
@@ -56,15 +55,9 @@ def classify_fetch_errors(attempts: DataFrame) -> DataFrame:
     )
 
 
-def crawl_summaries(attempts: DataFrame, with_html: bool = False) -> DataFrame:
-    """One row per crawl: domain, start time, status, reason and the deciding attempt.
-
-    With ``with_html`` the deciding attempt's page travels along, so the page text can be
-    extracted after the shuffle for the deciding pages only.
-    """
+def crawl_summaries(attempts: DataFrame) -> DataFrame:
+    """One row per crawl: domain, start time, status, reason and the deciding attempt."""
     resp = [F.col("rank"), F.col("attempt_id"), F.col("status_code"), F.col("content_type")]
-    if with_html:
-        resp.append(F.col("html"))
     first_response = F.min(
         F.when(F.col("status_code").isNotNull(), F.struct(*resp))
     ).alias("first_response")
@@ -77,7 +70,7 @@ def crawl_summaries(attempts: DataFrame, with_html: bool = False) -> DataFrame:
     fr = F.col("first_response")
     la = F.col("last_attempt")
     responded = fr.isNotNull()
-    cols = [
+    return summary.select(
         "crawl_id",
         "domain",
         "started_at",
@@ -89,10 +82,7 @@ def crawl_summaries(attempts: DataFrame, with_html: bool = False) -> DataFrame:
         .alias("website_reason"),
         fr["rank"].cast("int").alias("decided_rank"),
         fr.attempt_id.alias("decided_attempt_id"),
-    ]
-    if with_html:
-        cols.append(fr.html.alias("html"))
-    return summary.select(*cols)
+    )
 
 
 def latest_crawls(summaries: DataFrame) -> DataFrame:
@@ -113,7 +103,12 @@ def resolve_probes(attempts: DataFrame) -> DataFrame:
 
 def probe_texts(attempts: DataFrame) -> DataFrame:
     """Per domain, its probe result and the visible text of the deciding page (null when unreachable)."""
-    probes = latest_crawls(crawl_summaries(attempts, with_html=True))
+    # Decided on narrow columns; only the deciding attempts' pages are then fetched, by their unique id,
+    # so a domain with many crawls is spread over all tasks. Crawls without a response get a key of their own.
+    page = F.coalesce("decided_attempt_id", -F.col("crawl_id"))
+    probes = latest_crawls(crawl_summaries(attempts)).withColumn("page_id", page)
+    pages = attempts.where("status_code is not null and html is not null").select(F.col("attempt_id").alias("page_id"), "html")
+    probes = probes.join(pages, "page_id", "left")
     text = F.when(F.col("website_status") == "reachable", html_to_text(F.col("html")))
     return probes.select(
         "domain", "crawl_id", "started_at", "website_status", "website_reason",
@@ -123,7 +118,7 @@ def probe_texts(attempts: DataFrame) -> DataFrame:
 
 def extract_text(attempts: DataFrame) -> DataFrame:
     """Visible text of every stored page."""
-    pages = spread_small_input(attempts.filter(F.col("html").isNotNull()).select("attempt_id", "html"))
+    pages = attempts.filter(F.col("html").isNotNull()).select("attempt_id", "html")
     return pages.select("attempt_id", html_to_text(F.col("html")).alias("site_text"))
 
 

@@ -16,7 +16,6 @@ from leadforge.functions.values import country_key, domain_key, has_domain, is_p
 from leadforge.operators.leads import distinct_leads, flag_email_providers, pending_domains
 from leadforge.operators.probes import crawl_summaries, latest_crawls, resolve_probes
 from leadforge.operators.replies import classify_attempts, request_results, resolve_replies
-from leadforge.session import spread_small_input
 
 # Relative error of the HyperLogLog++ sketches; 1% keeps estimates well inside a 10% band.
 DISTINCT_RSD = 0.01
@@ -206,7 +205,7 @@ def approx_latency_quantiles(replies: DataFrame, accuracy: int = QUANTILE_ACCURA
 
 def approx_page_length_quantiles(attempts: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     is_html = F.coalesce(F.lower(F.col("content_type")).contains("text/html"), F.lit(False))
-    pages = spread_small_input(attempts.filter(F.col("html").isNotNull()).select("content_type", "html"))
+    pages = attempts.filter(F.col("html").isNotNull()).select("content_type", "html")
     j = pages.select(
         F.when(is_html, F.lit("html")).otherwise(F.lit("other")).alias("content_class"),
         F.length("html").alias("html_len"),

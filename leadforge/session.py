@@ -53,19 +53,6 @@ def run_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str
     return os.path.join(checkpoint_root(spark), "leadforge", job, uuid.uuid4().hex)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Repartition an input that has fewer partitions than the cluster has cores.
-
-    A table stored as one or two large files scans in one or two tasks; heavy per-row
-    work (page text extraction) then runs on one core. Inputs already split into enough
-    partitions are returned as they are, so large tables pay no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint in the checkpoint folder.
 

@@ -158,11 +158,15 @@ def enrich_leads_incremental(
     configure(spark)
     root, ckpt, results = _folders(spark, "enrich_leads_incremental", out_dir)
 
+    # Named types: while no batch has found an answer, the folder holds no file to read them from.
+    types = [f"{c} {'bigint' if c == 'confidence' else 'string'}" for c in ("domain", *RESULT_COLUMNS, "outcome")]
+    answers = spark.read.schema(", ".join([*types, "batch_id bigint"]))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         work = work_domains(conform_schema(batch))
         if exists(spark, results):
             done = (
-                spark.read.parquet(results)
+                answers.parquet(results)
                 .filter((F.col("batch_id") < batch_id) & (F.col("outcome") == "ok"))
                 .select("domain")
             )
@@ -175,7 +179,7 @@ def enrich_leads_incremental(
         work.unpersist()
 
     run_available(read_stream(spark, folder, "leads", max_files), handle, ckpt)
-    latest = spark.read.parquet(results).groupBy("domain").agg(
+    latest = answers.parquet(results).groupBy("domain").agg(
         F.max(F.struct("batch_id", *RESULT_COLUMNS, "outcome")).alias("r")
     )
     return latest.select("domain", *[F.col("r")[c].alias(c) for c in (*RESULT_COLUMNS, "outcome")])
