@@ -71,6 +71,14 @@ REPLY_FIELD_DEFAULTS = (
     ("website", "Unknown"),
 )
 
+# Classes of model errors in the order they are tested: text that an error holds as written, or in any case.
+# An error that holds none of them ends its request.
+ERROR_CLASSES = (
+    ("quota", ("429",), ("quota",)),
+    ("disabled", ("403", "SERVICE_DISABLED"), ()),
+    ("empty", ("Empty response",), ()),
+)
+
 # Keys a complete reply object carries.
 REQUIRED_REPLY_KEYS = (
     "domain", "category", "other_industry_category", "company_size", "email_provider",

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from leadforge.config import ERROR_CLASSES
 from leadforge.functions.text import WS, is_blank, strip_ws
 
 FENCE = "```"
@@ -27,12 +31,19 @@ def extract_json(stripped: Column) -> Column:
 
 
 def error_class(text: Column) -> Column:
-    """Class of an error text: quota, disabled, empty or fatal, tested in that order."""
-    return (
-        F.when(text.contains("429") | F.lower(text).contains("quota"), F.lit("quota"))
-        .when(text.contains("403") | text.contains("SERVICE_DISABLED"), F.lit("disabled"))
-        .when(text.contains("Empty response"), F.lit("empty"))
-        .otherwise(F.lit("fatal"))
+    """Class of an error text by ``ERROR_CLASSES``; ``fatal`` when none fits."""
+    found = F.lit("fatal")
+    for name, exact, any_case in reversed(ERROR_CLASSES):
+        tests = [text.contains(t) for t in exact] + [F.lower(text).contains(t) for t in any_case]
+        found = F.when(reduce(or_, tests), name).otherwise(found)
+    return found
+
+
+def class_of_error(text: str) -> str:
+    """``error_class`` for one text, to decide on a retry within a task."""
+    return next(
+        (name for name, exact, any_case in ERROR_CLASSES if any(t in text for t in exact) or any(t in text.lower() for t in any_case)),
+        "fatal",
     )
 
 

@@ -187,7 +187,9 @@ def email_domain_features(leads: DataFrame, attempts: DataFrame) -> DataFrame:
         domain_key(F.col("domain")).alias("domain_key"),
         F.size(F.regexp_extract_all(F.lower(F.col("text")), F.lit(r"\b(inbox|e-?mail|mailbox|webmail|spam)\b"), 0)).alias("mail_words"),
     ).groupBy("domain_key").agg(F.max("mail_words").alias("mail_words"))
-    return per.join(text, "domain_key", "left").fillna({"mail_words": 0, "stated_yes": 0.0})
+    return per.join(text, "domain_key", "left").fillna({"mail_words": 0}).withColumn(
+        "mail_name", F.col("domain_key").rlike("mail|post|inbox|letter|mbox").cast("double")
+    )
 
 
 def learn_email_provider_domains(leads: DataFrame, providers: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -204,7 +206,7 @@ def learn_email_provider_domains(leads: DataFrame, providers: DataFrame, attempt
     data = feats.join(listed, "domain_key", "left").withColumn("is_listed", F.col("listed").isNotNull())
     label = F.when(F.col("is_listed"), F.lit(1.0)).when(F.col("stated_yes") == 0.0, F.lit(0.0))
     train = data.withColumn("label", label).filter(F.col("label").isNotNull())
-    assembler = VectorAssembler(inputCols=["log_leads", "log_countries", "stated_yes", "mail_words"], outputCol="features")
+    assembler = VectorAssembler(inputCols=["log_leads", "log_countries", "mail_name", "mail_words"], outputCol="features")
     lr = LogisticRegression(maxIter=50, regParam=0.01)
     model = Pipeline(stages=[assembler, lr]).fit(train)
     scored = model.transform(data).select(
