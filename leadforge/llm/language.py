@@ -177,7 +177,7 @@ def identify_languages(documents: DataFrame) -> DataFrame:
                 texts = [parts_of(t) if tagger and t and LETTER.search(t) else [] for t in piece.column(2).to_pylist()]
                 if len(known) > WORDS_KEPT:
                     known, scores = {}, scores[:0]
-                if new := list({w for words in texts for w in words} - known.keys()):
+                if new := [w for w in {w for words in texts for w in words} if w not in known]:
                     known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
                     scores = np.concatenate([scores, tagger.word_scores(new)])
                 found = []
