@@ -9,15 +9,17 @@ pieces last. Spark then numbers the pieces of each length and looks up their pla
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
+from struct import pack as pack_numbers
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from leadforge.llm.common import map_rows, stored
 
@@ -25,8 +27,36 @@ SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
 # Parts in which the pieces of one length are numbered, so that a common length is no single task.
 PARTS = 256
-# Distinct words whose ids a task keeps.
-WORDS_KEPT = 400_000
+# Distinct words whose ids a process keeps.
+WORDS_KEPT = 1_000_000
+
+
+class WordIds(dict):
+    """The token ids of each word seen, as little-endian bytes."""
+
+    def __init__(self, encoder: Tokenizer):
+        super().__init__()
+        self.encoder = encoder
+
+    def __missing__(self, word: bytes) -> bytes:
+        # A full stop or comma after a letter is a token of its own, so the word before it is looked up.
+        if len(word) > 1 and word[-1] in b".," and 97 <= word[-2] <= 122:
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            found = self.encoder.encode(word.decode(), add_special_tokens=False).ids
+            ids = pack_numbers(f"<{len(found)}I", *found)
+        if len(self) > WORDS_KEPT:
+            self.clear()
+        self[word] = ids
+        return ids
+
+
+@lru_cache(maxsize=1)
+def word_ids(definition: str) -> WordIds:
+    """The words known to this process, which later tasks in it go on using."""
+    encoder = Tokenizer.from_str(definition)
+    encoder.encode_special_tokens = True
+    return WordIds(encoder)
 
 
 def tokenised_pieces(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -36,25 +66,13 @@ def tokenised_pieces(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_
     has the same ids wherever it stands; words are tokenised once per task. A document
     longer than ``size`` is cut; a null or empty one is the end mark alone.
     """
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
 
     def start():
-        from tokenizers import Tokenizer
-
-        encoder = Tokenizer.from_str(definition.value)
-        encoder.encode_special_tokens = True
-        known: dict[bytes, bytes] = {}
-        end = np.uint32(END_OF_TEXT).tobytes()
+        known, end = word_ids(definition.value), pack_numbers("<I", END_OF_TEXT)
 
         def each(doc_id: int, text: str | None) -> Iterator[tuple]:
-            words = (text or "").encode("utf-8", "replace").split()
-            if new := list(set(words) - known.keys()):
-                if len(known) > WORDS_KEPT:
-                    known.clear()
-                    new = list(set(words))
-                encoded = encoder.encode_batch([w.decode() for w in new], add_special_tokens=False)
-                known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
+            words = (text or "").encode("utf-8", "replace").lower().split()  # the tokenizer lower-cases too
             ids = b"".join([*map(known.__getitem__, words), end])
             for piece, at in enumerate(range(0, len(ids), 4 * size)):
                 part = ids[at : at + 4 * size]
