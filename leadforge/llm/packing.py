@@ -13,7 +13,9 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
+from string import punctuation
 from struct import pack as pack_numbers
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -31,17 +33,29 @@ PARTS = 256
 WORDS_KEPT = 1_000_000
 
 
+# ASCII characters that are neither letters, digits nor white space.
+MARKS = punctuation.encode()
+
+
+def ends_in_letter(word: bytes) -> bool:
+    """Whether the last character is a letter, also once it is normalised and lower-cased."""
+    return normalize("NFC", word.decode()[-1:]).lower().isalpha()
+
+
 class WordIds(dict):
     """The token ids of each word seen, as little-endian bytes."""
 
     def __init__(self, encoder: Tokenizer):
         super().__init__()
-        self.encoder = encoder
+        self.encoder, self.merges = encoder, encoder.model
 
     def __missing__(self, word: bytes) -> bytes:
-        # A full stop or comma after a letter is a token of its own, so the word before it is looked up.
-        if len(word) > 1 and word[-1] in b".," and 97 <= word[-2] <= 122:
-            ids = self[word[:-1]] + self[word[-1:]]
+        stem = word.rstrip(MARKS)
+        if word.isalpha():  # only a-z: nothing to normalise or split, so the merges alone decide
+            found = [token.id for token in self.merges.tokenize(word.decode())]
+            ids = pack_numbers(f"<{len(found)}I", *found)
+        elif len(stem) < len(word) and ends_in_letter(stem):  # tokens never span a letter and a mark after it
+            ids = self[stem] + self[word[len(stem) :]]
         else:
             found = self.encoder.encode(word.decode(), add_special_tokens=False).ids
             ids = pack_numbers(f"<{len(found)}I", *found)
