@@ -8,8 +8,10 @@ new run folder under the session's checkpoint root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadforge.config import BULK, EVIDENCE, STANDARD
+from leadforge.operators import companies as C
 from leadforge.operators import leads as L
 from leadforge.operators import learn as ML
 from leadforge.operators import probes as P
@@ -364,3 +366,38 @@ def learn_email_provider_domains(spark: SparkSession, folder: str) -> DataFrame:
 def backlog_by_source_file(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return REP.backlog_by_source_file(t.leads, t.email_providers)
+
+
+# Companies and answers
+
+def _written(df: DataFrame, job: str) -> DataFrame:
+    """Write a job's table into a new run folder and read it back."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def provider_flag_disagreements(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return L.provider_flag_disagreements({"leads": t.leads, "partner_leads": t.partner_leads}, t.email_providers)
+
+
+def reuse_known_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the lead table with pending leads answered from the same company's classified leads."""
+    return _written(C.reuse_known_answers(_t(spark, folder).leads), "leads_with_known_answers")
+
+
+def company_segments(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return C.company_segments(t.leads, t.email_providers)
+
+
+def publish_valid_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each domain's latest valid answer, and apart from it every invalid result with the rules it breaks."""
+    checked = RES.with_broken_rules(_t(spark, folder).batch_results)
+    _written(checked.where(F.size("broken_rules") > 0), "quarantined_results")
+    return _written(RES.latest_valid_answers(checked), "published_answers")
+
+
+def run_history(spark: SparkSession, folder: str) -> DataFrame:
+    return RES.run_history(_t(spark, folder).batch_results)

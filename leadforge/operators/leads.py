@@ -119,6 +119,27 @@ def flag_email_providers(leads: DataFrame, providers: DataFrame) -> DataFrame:
     )
 
 
+def provider_flag_disagreements(sources: dict[str, DataFrame], providers: DataFrame) -> DataFrame:
+    """Leads of all ``sources`` whose stated ``email_provider`` contradicts the list of e-mail services.
+
+    ``sources`` names the lead tables. Only a plain Yes or No can contradict the list.
+    """
+    stated = None
+    for name, leads in sources.items():
+        rows = leads.where(F.col("email_provider").isin("Yes", "No")).select(
+            F.lit(name).alias("source"), "lead_id", "domain", F.col("email_provider").alias("stated"),
+            domain_key(F.col("domain")).alias("key"),
+        )
+        stated = rows if stated is None else stated.unionByName(rows)
+    services = providers.select(F.lower("provider_domain").alias("key"), F.lit(True).alias("listed")).distinct()
+    return (
+        stated.join(services, "key", "left")
+        .select("source", "lead_id", "domain", F.coalesce("listed", F.lit(False)).alias("listed"), "stated")
+        .where(F.col("listed") != (F.col("stated") == "Yes"))
+        .dropDuplicates(["source", "lead_id"])
+    )
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what the operators return.
 CONFORM_SCHEMA_SQL = f"""
 SELECT lead_id, source_file, country, domain, category, company_size, email_provider,
@@ -166,3 +187,16 @@ UNION ALL SELECT domain, 2, 'http://' || domain FROM d
 UNION ALL SELECT domain, 3, 'https://www.' || domain FROM d
 UNION ALL SELECT domain, 4, 'http://www.' || domain FROM d
 """
+
+PROVIDER_FLAG_DISAGREEMENTS_SQL = f"""
+WITH stated AS (
+  SELECT 'leads' AS source, lead_id, domain, email_provider AS stated FROM leads
+  UNION SELECT 'partner_leads', lead_id, domain, email_provider FROM partner_leads
+),
+flagged AS (
+  SELECT source, lead_id, domain,
+         coalesce({_q.domain_key()} IN (SELECT lower(provider_domain) FROM email_providers), false) AS listed, stated
+  FROM stated
+)
+SELECT * FROM flagged WHERE (listed AND stated = 'No') OR (NOT listed AND stated = 'Yes')
+"""

@@ -3,7 +3,7 @@ disagreements across batches and the upsert into the lead table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadforge.config import RESULT_COLUMNS
@@ -33,11 +33,15 @@ def check_category(results: DataFrame) -> DataFrame:
     return results.select("result_id", "category", category_ok(F.col("category")).alias("category_ok"))
 
 
-def check_other_industry(results: DataFrame) -> DataFrame:
+def _other_industry_ok() -> Column:
     other = F.col("other_industry_category")
     given = other.isNotNull() & (other != "N/A") & (strip_ws(other) != "")
     ok = F.when(F.col("category") == "Other", given).otherwise(F.coalesce(other == "N/A", F.lit(False)))
-    return results.select("result_id", "category", "other_industry_category", F.coalesce(ok, F.lit(False)).alias("other_ok"))
+    return F.coalesce(ok, F.lit(False))
+
+
+def check_other_industry(results: DataFrame) -> DataFrame:
+    return results.select("result_id", "category", "other_industry_category", _other_industry_ok().alias("other_ok"))
 
 
 def check_size(results: DataFrame) -> DataFrame:
@@ -48,12 +52,74 @@ def band_confidence(results: DataFrame) -> DataFrame:
     return results.select("result_id", "confidence", confidence_band(F.col("confidence")).alias("confidence_band"))
 
 
-def check_website_label(results: DataFrame) -> DataFrame:
-    ok = website_label_ok(F.col("website"))
+def _website_consistent() -> Column:
     agree = (F.col("website_status") == "unreachable") == (F.col("website") == "unreachable")
+    return F.coalesce(website_label_ok(F.col("website")) & agree, F.lit(False))
+
+
+def check_website_label(results: DataFrame) -> DataFrame:
     return results.filter(F.col("outcome") == "ok").select(
-        "result_id", "website", "website_status", ok.alias("label_ok"),
-        F.coalesce(ok & agree, F.lit(False)).alias("consistent"),
+        "result_id", "website", "website_status", website_label_ok(F.col("website")).alias("label_ok"),
+        _website_consistent().alias("consistent"),
+    )
+
+
+def with_broken_rules(results: DataFrame) -> DataFrame:
+    """Every result with ``broken_rules``, the names of all rules that it breaks; empty for a valid one."""
+    rules = {
+        "outcome": F.col("outcome") == "ok",
+        "category": category_ok(F.col("category")),
+        "other_industry_category": _other_industry_ok(),
+        "company_size": size_rank(F.col("company_size")).isNotNull(),
+        "email_provider": F.col("email_provider").isin("Yes", "No"),
+        "confidence": F.col("confidence").between(0, 100),
+        "website": _website_consistent(),
+    }
+    broken = [F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)) for name, ok in rules.items()]
+    return results.withColumn("broken_rules", F.array_compact(F.array(*broken)))
+
+
+def latest_valid_answers(checked: DataFrame) -> DataFrame:
+    """Per domain, its latest result that breaks no rule, and how many were rejected.
+
+    ``checked`` comes from ``with_broken_rules``. The answer is null where a domain has no valid result.
+    """
+    valid = F.size("broken_rules") == 0
+    answer = F.max(F.when(valid, F.struct("batch_id", "written_at", "result_id", *RESULT_COLUMNS)))
+    return (
+        checked.groupBy("domain").agg(answer.alias("r"), F.count_if(~valid).alias("rejected"))
+        .select("domain", *(F.col("r")[c].alias(c) for c in ("result_id", "batch_id", *RESULT_COLUMNS)), "rejected")
+    )
+
+
+def run_history(results: DataFrame) -> DataFrame:
+    """Per run: its results by outcome, its duration, and how many domains were answered by then."""
+    runs = results.groupBy("batch_id").agg(
+        F.count("*").alias("results"),
+        *(F.count_if(F.col("outcome") == o).alias(o) for o in ("ok", "invalid_json", "failed")),
+        F.min("written_at").alias("started_at"),
+        F.max("written_at").alias("ended_at"),
+    )
+    # Domains without an answer have no first run; their row stays, so that all domains add up.
+    first_runs = (
+        results.groupBy("domain").agg(F.min(F.when(F.col("outcome") == "ok", F.col("batch_id"))).alias("batch_id"))
+        .groupBy("batch_id").agg(F.count("*").alias("domains"))
+    )
+    new = F.when(F.col("batch_id").isNotNull(), F.coalesce("domains", F.lit(0)))
+    so_far = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)  # one row per run
+    everything = Window.partitionBy()
+    return (
+        runs.join(first_runs, "batch_id", "full")
+        .select(
+            "batch_id", "results", "ok", "invalid_json", "failed", "started_at", "ended_at",
+            ((F.unix_micros("ended_at") - F.unix_micros("started_at")) / 1e6).alias("elapsed_s"),
+            new.alias("new_domains"),
+            F.sum(new).over(so_far).alias("done_domains"),
+            F.sum("domains").over(everything).alias("all_domains"),
+        )
+        .where("batch_id IS NOT NULL")
+        .withColumn("done_pct", 100 * F.col("done_domains") / F.col("all_domains"))
+        .drop("all_domains")
     )
 
 
@@ -227,3 +293,39 @@ SELECT category, count(*) AS domains, avg(confidence) AS avg_confidence,
        count(*) FILTER (WHERE confidence < 0 OR confidence > 100) AS out_of_range
 FROM latest WHERE outcome = 'ok' GROUP BY category
 """
+
+LATEST_VALID_ANSWERS_SQL = f"""
+WITH checked AS (
+  SELECT b.*, coalesce(b.outcome = 'ok' AND category_ok AND other_ok AND size_rank IS NOT NULL
+                       AND email_provider IN ('Yes', 'No') AND confidence BETWEEN 0 AND 100 AND consistent, false) AS valid
+  FROM batch_results b
+  JOIN (SELECT result_id, category_ok FROM ({CHECK_CATEGORY_SQL})) USING (result_id)
+  JOIN (SELECT result_id, other_ok FROM ({CHECK_OTHER_INDUSTRY_SQL})) USING (result_id)
+  JOIN (SELECT result_id, size_rank FROM ({CHECK_SIZE_SQL})) USING (result_id)
+  LEFT JOIN (SELECT result_id, consistent FROM ({CHECK_WEBSITE_LABEL_SQL})) USING (result_id)
+),
+latest AS (
+  SELECT * FROM checked WHERE valid
+  QUALIFY row_number() OVER (PARTITION BY domain ORDER BY batch_id DESC, written_at DESC, result_id DESC) = 1
+)
+SELECT d.domain, result_id, batch_id, {", ".join(RESULT_COLUMNS)}, rejected
+FROM (SELECT domain, count(*) FILTER (WHERE NOT valid) AS rejected FROM checked GROUP BY domain) d
+LEFT JOIN latest USING (domain)
+"""
+
+RUN_HISTORY_SQL = """
+WITH runs AS (
+  SELECT batch_id, count(*) AS results, count(*) FILTER (WHERE outcome = 'ok') AS ok,
+         count(*) FILTER (WHERE outcome = 'invalid_json') AS invalid_json,
+         count(*) FILTER (WHERE outcome = 'failed') AS failed,
+         min(written_at) AS started_at, max(written_at) AS ended_at
+  FROM batch_results GROUP BY batch_id
+),
+firsts AS (SELECT domain, min(batch_id) AS first_run FROM batch_results WHERE outcome = 'ok' GROUP BY domain)
+SELECT *, (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS elapsed_s,
+       (SELECT count(*) FROM firsts WHERE first_run = batch_id) AS new_domains,
+       (SELECT count(*) FROM firsts WHERE first_run <= batch_id) AS done_domains,
+       100.0 * (SELECT count(*) FROM firsts WHERE first_run <= batch_id)
+             / (SELECT count(DISTINCT domain) FROM batch_results) AS done_pct
+FROM runs
+"""

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
-    "leads", "lead_files", "fetch_attempts", "model_replies", "batch_results", "email_providers",
+    "leads", "lead_files", "fetch_attempts", "model_replies", "batch_results", "partner_leads", "email_providers",
 )
 
 

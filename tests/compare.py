@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("leads", "lead_files", "fetch_attempts", "model_replies", "batch_results", "email_providers")
+TABLES = ("leads", "lead_files", "fetch_attempts", "model_replies", "batch_results", "partner_leads", "email_providers")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -3,7 +3,7 @@
 import pytest
 
 from leadforge import jobs
-from leadforge.operators import leads, probes, replies, reports, results
+from leadforge.operators import companies, leads, probes, replies, reports, results
 from tests.compare import assert_same, duck
 
 REFERENCE_SQL = {
@@ -44,6 +44,11 @@ REFERENCE_SQL = {
     "model_latency_stats": reports.MODEL_LATENCY_STATS_SQL,
     "email_provider_agreement": reports.EMAIL_PROVIDER_AGREEMENT_SQL,
     "backlog_by_source_file": reports.BACKLOG_BY_SOURCE_FILE_SQL,
+    "provider_flag_disagreements": leads.PROVIDER_FLAG_DISAGREEMENTS_SQL,
+    "reuse_known_answers": companies.REUSE_KNOWN_ANSWERS_SQL,
+    "company_segments": companies.COMPANY_SEGMENTS_SQL,
+    "publish_valid_answers": results.LATEST_VALID_ANSWERS_SQL,
+    "run_history": results.RUN_HISTORY_SQL,
 }
 
 
