@@ -25,6 +25,8 @@ from leadforge.llm.common import map_rows, share_of, stored
 
 # Labelled documents to learn from, at most; they are drawn by the hash of their id.
 TRAINING_DOCUMENTS = 20_000
+# Tasks of each fitting step: a row is a few numbers, and the steps are many and short.
+FITTING_TASKS = 8
 # A lexicon entry is in this share of toxic texts at least, and so many times more often there than in others.
 MIN_SHARE, MIN_TEXTS, MIN_RATIO, LEXICON_SIZE = 0.01, 3, 15, 5_000
 BEGINNINGS = range(3, 9)
@@ -58,6 +60,8 @@ def learn_lexicon(training: DataFrame) -> list[set[str]]:
         .groupBy("entry")
         .agg(*(F.count(F.when((F.col("toxic") == t) & (F.col("half") == h), 1)).alias(f"n{t}{h}") for t in (0, 1) for h in (0, 1)))
     )
+    # An entry in fewer texts than this is in no lexicon.
+    counted = stored(counted.where(F.col("n10") + F.col("n11") >= MIN_TEXTS), "toxicity_entries")
     totals = {(r["toxic"], r["half"]): r["count"] for r in training.groupBy("toxic", "half").count().collect()}
     out = []
     for halves in ((1,), (0,), (0, 1)):
@@ -139,7 +143,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     lexicons = learn_lexicon(training)
     assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform
     rows = training.select("doc_id", F.lit(False).alias("held_out"), F.col("half").alias("lexicon"), "text")
-    learned = assemble(stored(featured(rows, lexicons).join(F.broadcast(drawn), "doc_id"), "toxicity_features"))
+    features = stored(featured(rows, lexicons).join(F.broadcast(drawn), "doc_id"), "toxicity_features")
+    learned = assemble(features.coalesce(FITTING_TASKS))
     calibrating = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0
     trees = GBTClassifier(labelCol="toxic", maxIter=12, maxDepth=3, stepSize=0.3, seed=7).fit(learned.where(~calibrating))
 
