@@ -28,9 +28,9 @@ def is_blank(c: Column) -> Column:
     return F.regexp_like(c, F.lit(rf"(?U)^{WS}*$"))
 
 
-# Attribute text of a tag: plain characters or quoted values, so a '>' inside quotes
+# Attribute text of a tag. A quote opens a value only after '=', and a '>' inside such a value
 # does not end the tag. Possessive quantifiers keep the scan linear.
-_ATTRS = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
+_ATTRS = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)[^>=]*+)*+"""
 
 # Everything that is not visible text, in one left-to-right scan: comments, the three
 # elements dropped with their content (an unclosed one runs to the end), and any other
@@ -42,7 +42,13 @@ HTML_MARKUP = (
 )
 
 # One character reference, or a run of plain text, or a lone ampersand.
-_ENTITY_TOKENS = r"&(?:#[0-9]{1,8}|#[xX][0-9a-fA-F]{1,8}|[A-Za-z][A-Za-z0-9]{0,40});|[^&]+|&"
+_ENTITY_TOKENS = r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]{0,40};?)|[^&]+|&"
+
+# Names that are also read without a semicolon, even with other letters behind them; the longest one counts.
+_OPEN_NAMES = "^&(" + "|".join(sorted((k for k in html.entities.html5 if not k.endswith(";")), key=len, reverse=True)) + ")"
+
+# The characters that pages mean by the numbers 128 to 159: those of Windows-1252, where it has one.
+_WINDOWS_1252 = "".join(bytes([n]).decode("cp1252", "ignore") or chr(n) for n in range(128, 160))
 
 
 def _sql_str(s: str) -> str:
@@ -59,10 +65,11 @@ def _entity_map_sql() -> str:
 
 
 def _codepoint_char(cp: Column) -> Column:
-    """The character of a code point; U+FFFD for 0, surrogates and values past U+10FFFF."""
-    ok = (cp > 0) & (cp <= 0x10FFFF) & ~cp.between(0xD800, 0xDFFF)
+    """The character that a numeric reference means; U+FFFD for 0, surrogates and values past U+10FFFF."""
+    ok = cp.isNotNull() & (cp > 0) & (cp <= 0x10FFFF) & ~cp.between(0xD800, 0xDFFF)
     char = F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32")
-    return F.when(ok, char).otherwise(F.lit("\ufffd"))
+    windows = F.lit(_WINDOWS_1252).substr((cp - 127).cast("int"), F.lit(1))
+    return F.when(cp.between(128, 159), windows).when(ok, char).otherwise(F.lit("\ufffd"))
 
 
 def decode_entities(c: Column) -> Column:
@@ -70,17 +77,22 @@ def decode_entities(c: Column) -> Column:
     entity_map = F.expr(_entity_map_sql())
 
     def decode_token(t: Column) -> Column:
-        n = F.length(t)
-        is_ref = t.startswith("&") & t.endswith(";") & (n > 2)
-        hex_ref = is_ref & (F.substring(t, 2, 2).isin("#x", "#X"))
-        dec_ref = is_ref & ~hex_ref & (F.substring(t, 2, 1) == "#")
-        hex_cp = F.conv(t.substr(F.lit(4), n - 4), 16, 10).try_cast("bigint")
-        dec_cp = t.substr(F.lit(3), n - 3).try_cast("bigint")
-        name = t.substr(F.lit(2), n - 2)
+        is_ref = t.startswith("&") & (F.length(t) > 1)
+        number = is_ref & (F.substring(t, 2, 1) == "#")
+        hexadecimal = number & F.substring(t, 3, 1).isin("x", "X")
+        body = F.rtrim(t, F.lit(";"))
+        hex_digits = F.ltrim(F.substring(body, 4, 1 << 30), F.lit("0"))
+        hex_cp = F.when(F.length(hex_digits) <= 8, F.conv(hex_digits, 16, 10).try_cast("bigint"))
+        dec_cp = F.substring(body, 3, 1 << 30).try_cast("bigint")
+        closed = F.when(t.endswith(";"), F.element_at(entity_map, F.substring(body, 2, 1 << 30)))
+        open_name = F.regexp_extract(t, _OPEN_NAMES, 1)
+        opened = F.when(
+            open_name != "", F.concat(F.element_at(entity_map, open_name), t.substr(F.length(open_name) + 2, F.length(t)))
+        )
         return (
-            F.when(hex_ref, _codepoint_char(hex_cp))
-            .when(dec_ref, _codepoint_char(dec_cp))
-            .when(is_ref, F.coalesce(F.element_at(entity_map, name), t))
+            F.when(hexadecimal, _codepoint_char(hex_cp))
+            .when(number, _codepoint_char(dec_cp))
+            .when(is_ref, F.coalesce(closed, opened, t))
             .otherwise(t)
         )
 

@@ -23,6 +23,9 @@ CASES = [
     "<p>café — \U0001F600 emoji</p>",
     "<br/>line<br />break",
     "&unknown; & bare ampersand",
+    "it&#146;s &#x80;5 &#150 &#8364 next &#0000000000065; &#99999999999999999999; &#xFFFFFFFFFFFFFFFFFFFFF;",
+    "&copy 2024 AT&ampT &notit; &notin; &COPY, x&lt&gt &am &# &#x; &",
+    "<p title=it's>unquoted</p> <a href=\"x\"\">stray</a> <i a = 'b > c' d>spaced</i>",
 ]
 
 
