@@ -112,7 +112,10 @@ def contamination(documents: DataFrame, items: DataFrame, size: int = WINDOW_WOR
 
 
 def without_contaminated(documents: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """The documents that hold no benchmark window, unchanged and with all their columns."""
+    """The documents that hold no benchmark window, unchanged and with all their columns.
+
+    Rows that share an id go or stay together; rows without an id can't be named and stay.
+    """
     hit = stored(contamination(documents, items, size).where("n_hit > 0").select("doc_id"), "contaminated")
     return documents.join(hit, "doc_id", "left_anti").select(documents.columns)
 

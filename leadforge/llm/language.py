@@ -126,6 +126,10 @@ class ByteTagger:
         return self
 
 
+def has_letter(text: str) -> bool:
+    return any(m[0].isalpha() for m in LETTER.finditer(text))  # fractions and the like match, too
+
+
 def parts_of(text: str) -> list[bytes]:
     """The words of a text in lower case, long ones in parts; words without a letter tell no language."""
     words = text.lower().encode("utf-8", "replace").replace(b"\0", b" ").split()
@@ -174,7 +178,7 @@ def identify_languages(documents: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 piece = batch.slice(at, ROWS_AT_ONCE)
-                texts = [parts_of(t) if tagger and t and LETTER.search(t) else [] for t in piece.column(2).to_pylist()]
+                texts = [parts_of(t) if tagger and t and has_letter(t) else [] for t in piece.column(2).to_pylist()]
                 if len(known) > WORDS_KEPT:
                     known, scores = {}, scores[:0]
                 if new := [w for w in {w for words in texts for w in words} if w not in known]:

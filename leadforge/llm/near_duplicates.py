@@ -300,6 +300,9 @@ def near_duplicate_report(documents: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, unchanged and with all its columns."""
+    """One document of each group of near duplicates, unchanged and with all its columns.
+
+    Rows that share an id are one document; rows without an id can't be named and stay.
+    """
     dropped = stored(near_duplicates(documents).where("doc_id != component_id").select("doc_id"), "near_duplicates")
     return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)

@@ -168,7 +168,10 @@ def masked(text: str | None, learned: list[str] | None) -> str | None:
 
 
 def without_personal_data(documents: DataFrame) -> DataFrame:
-    """All documents with identifiers masked in ``text``, and ``n_chars``, if there, counted anew."""
+    """All documents with identifiers masked in ``text``, and ``n_chars``, if there, counted anew.
+
+    Rows that share an id share what is masked; in rows without an id, only exact formats are.
+    """
     learned = stored(
         find_personal_data(documents).where(F.size("learned") > 0).select("doc_id", F.explode("learned.token").alias("token"))
         .groupBy("doc_id").agg(F.collect_set("token").alias("learned_tokens")),

@@ -160,6 +160,9 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that aren't predicted to be toxic, unchanged and with all their columns."""
+    """The documents that aren't predicted to be toxic, unchanged and with all their columns.
+
+    Rows that share an id go or stay together; rows without an id can't be named and stay.
+    """
     toxic = stored(score_toxicity(documents, labels).where("predicted = 1").select("doc_id"), "toxic_documents")
     return documents.join(toxic, "doc_id", "left_anti").select(documents.columns)
