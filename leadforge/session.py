@@ -9,13 +9,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC days and hours, the last duplicate JSON key wins,
-# and AQE re-plans joins and partition counts from runtime sizes.
+# AQE re-plans joins and partition counts from runtime sizes, and rows cross to Python in
+# batches that stay small when each holds a page or two long texts.
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
 }
 
 
