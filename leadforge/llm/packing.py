@@ -30,7 +30,7 @@ END_OF_TEXT = 1
 # Parts in which the pieces of one length are numbered, so that a common length is no single task.
 PARTS = 256
 # Distinct words whose ids a process keeps.
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 400_000
 
 
 # ASCII characters that are neither letters, digits nor white space.
@@ -59,8 +59,9 @@ class WordIds(dict):
         else:
             found = self.encoder.encode(word.decode(), add_special_tokens=False).ids
             ids = pack_numbers(f"<{len(found)}I", *found)
-        if len(self) > WORDS_KEPT:
-            self.clear()
+        if len(self) >= WORDS_KEPT:
+            for _ in range(WORDS_KEPT // 2):  # the latest: common words came early
+                self.popitem()
         self[word] = ids
         return ids
 
