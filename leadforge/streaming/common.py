@@ -32,7 +32,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch's rows under ``batch_id``, replacing only what that batch wrote before."""
+    """Write one micro-batch's rows under ``batch_id``, replacing only what that batch wrote before.
+
+    ``partition_cols`` come first in the folder tree, so that readers can open some of their values alone.
+    """
     out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     if partition_cols:
         # One task per partition value writes its files, instead of every task writing one per value.
@@ -40,7 +43,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[s
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id", *partition_cols)
+        .partitionBy(*partition_cols, "batch_id")
         .parquet(path)
     )
 
@@ -68,18 +71,15 @@ def unseen_rows(
 ) -> DataFrame:
     """Rows of a batch whose key no earlier batch has emitted, one per key.
 
-    Copies of a row share ``time_col``, so only the sink partitions of the batch's own
-    days are read: the state kept for duplicates is bounded by arrival time, and no
+    Copies of a row share ``time_col``, so only the sink folders of the batch's own
+    days are listed and read: the state kept for duplicates is bounded by arrival time, and no
     row is ever dropped for arriving late.
     """
     day = F.to_date(F.col(time_col)).alias("day")
     rows = batch.dropDuplicates([key]).withColumn("day", day)
-    if not exists(spark, sink):
+    days = [r.day or "__HIVE_DEFAULT_PARTITION__" for r in batch.select(day).distinct().collect()]
+    folders = [path for path in (os.path.join(sink, f"day={d}") for d in days) if exists(spark, path)]
+    if not folders:
         return rows
-    days = [r.day for r in rows.select("day").distinct().collect()]
-    seen = (
-        spark.read.parquet(sink)
-        .filter(F.col("day").isin(days) & (F.col("batch_id") != batch_id))
-        .select(key)
-    )
+    seen = spark.read.option("basePath", sink).parquet(*folders).filter(F.col("batch_id") != batch_id).select(key)
     return rows.join(seen, key, "left_anti")

@@ -12,6 +12,7 @@ from leadforge.operators.leads import dedupe_leads
 from leadforge.plans.enrich import enrich_leads
 from leadforge.sources.tables import Tables
 from leadforge.streaming import jobs as S
+from leadforge.streaming.common import unseen_rows, write_batch
 from tests.compare import rows
 
 
@@ -97,3 +98,17 @@ def test_incremental_matches_batch(spark, odd, staged, scratch):
     want = spark.read.parquet(os.path.join(scratch, "batch", "results")).drop("profile")
     assert got.count() == got.select("domain").distinct().count()
     assert rows(tuple(r) for r in got.collect()) == rows(tuple(r) for r in want.select(*got.columns).collect())
+
+
+def test_a_batch_opens_only_its_own_days(spark, tmp_path):
+    sink = str(tmp_path / "seen")
+    rows = spark.sql("select id as lead_id, timestamp'2026-03-01' + make_interval(0, 0, 0, cast(id % 20 as int)) as ingested_at from range(40)")
+    for batch_id in range(4):
+        part = rows.where(F.col("lead_id") % 4 == batch_id)
+        write_batch(part.select("lead_id", F.to_date("ingested_at").alias("day")), sink, batch_id, ("day",))
+    batch = rows.where("lead_id in (3, 23)").unionByName(rows.where("lead_id = 3").withColumn("lead_id", F.lit(99).cast("long")))
+    fresh = unseen_rows(spark, batch, "lead_id", "ingested_at", sink, 4)
+    assert [r.lead_id for r in fresh.collect()] == [99]
+    assert {f.split("day=")[1][:10] for f in fresh.inputFiles() if "day=" in f} == {"2026-03-04"}
+    replayed = unseen_rows(spark, batch, "lead_id", "ingested_at", sink, 3)
+    assert sorted(r.lead_id for r in replayed.collect()) == [3, 23, 99]
