@@ -24,48 +24,83 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
-# Elements that never hold article text.
-FURNITURE = frozenset(
-    "head title nav footer aside form button select textarea input script style noscript template iframe object svg "
-    "canvas dialog menu".split()
-)
-# Words in a class or id that name page furniture.
+# Elements whose content is no text of the page.
+UNSEEN = frozenset("title script style noscript template iframe object svg canvas".split())
+# Elements that hold page furniture, unless the article turns out to be in them.
+FURNITURE = frozenset("head nav footer aside form button select textarea dialog menu".split())
+# Classes, ids and roles that name page furniture.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer header "
     "menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor "
-    "sponsored subscribe toolbar widget".split()
+    "sponsored subscribe toolbar widget "
+    "ad-banner ad-container ad-slot comment-list comments-area comments-section cookie-banner cookie-consent cookie-notice "
+    "disqus_thread main-menu main-nav main-navigation nav-menu page-footer page-header related-articles related-posts "
+    "share-buttons site-footer site-header site-nav site-navigation social-links social-share widget-area".split()
+)
+# Furniture with sentences of its own, which may be longer than the article beside it.
+BESIDE = frozenset(
+    "aside footer nav comment comments cookie cookies disqus related sidebar comment-list comments-area comments-section cookie-banner "
+    "cookie-consent cookie-notice disqus_thread page-footer related-articles related-posts site-footer widget-area".split()
 )
 ARTICLE = frozenset(("article", "main"))
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 # Elements that a start tag of the same kind closes, and where that search ends.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 SCOPE = frozenset("article aside body div footer header html main nav section table ul ol dl td th blockquote".split())
 
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？；：]")
-NAME_PARTS = re.compile(r"[A-Za-z]+")
 # A path belongs to the content when its fused ratio reaches this share of the page's spread.
 THRESHOLD = 0.5
 LINK_SHARE = 0.6
 
 
 class _Blocks(HTMLParser):
-    """Collect ``(path, text, link characters)`` for each block of text outside page furniture."""
+    """Collect ``(path, text, link characters, furniture)`` for each block of text.
+
+    The last is the number of the innermost piece of page furniture around the block, 0 if there is none.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, str, bool]] = []  # tag, step of the path, page furniture
-        self.blocks: list[tuple[tuple[str, ...], str, int]] = []
+        self.stack: list[tuple[str, str, bool, int]] = []  # tag, step of the path, content unseen, furniture
+        self.blocks: list[tuple[tuple[str, ...], str, int, int]] = []
+        # For each piece of furniture: the one around it, whether its text stands beside an article, articles and mains in it.
+        self.furniture = [[0, False, 0, 0]]
         self.pieces: list[str] = []
         self.hidden = self.links = self.link_chars = 0
 
     def flush(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            self.blocks.append((tuple(step for _, step, _ in self.stack if step), text, self.link_chars))
+            self.blocks.append((tuple(step for _, step, _, _ in self.stack), text, self.link_chars, self.stack[-1][3] if self.stack else 0))
         self.pieces.clear()
         self.link_chars = 0
 
+    def shown(self) -> list[tuple[tuple[str, ...], str, int]]:
+        """``(path, text, link characters)`` of the blocks outside page furniture.
+
+        What looks like furniture but holds the page's article, or most of its text and sentences, is none.
+        """
+        own, chars = [0] * len(self.furniture), [0] * len(self.furniture)
+        for _, text, _, at in self.blocks:
+            chars[at] += len(text)
+            own[at] += len(text) if PUNCTUATION.search(text) else 0
+        within, articles, mains = list(own), [f[2] for f in self.furniture], [f[3] for f in self.furniture]
+        for at in range(len(own) - 1, 0, -1):
+            for sums in (within, chars, articles, mains):
+                sums[self.furniture[at][0]] += sums[at]
+        shown, seen, seen_articles = {0}, own[0], self.furniture[0][2]
+        for at, (around, beside, own_articles, _) in enumerate(self.furniture):
+            if at and around in shown:
+                most = 2 * within[at] > within[0] and 2 * chars[at] > chars[0]
+                if mains[at] or (most and not seen if beside else most or (articles[at] and not seen_articles)):
+                    shown.add(at)
+                    seen += own[at]
+                    seen_articles += own_articles
+        return [(path, text, links) for path, text, links, at in self.blocks if at in shown]
+
     def pop(self, down_to: int) -> None:
-        self.hidden -= sum(hidden for _, _, hidden in self.stack[down_to:])
+        self.hidden -= sum(unseen for _, _, unseen, _ in self.stack[down_to:])
         del self.stack[down_to:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -84,13 +119,21 @@ class _Blocks(HTMLParser):
                 break
         if tag in VOID:
             return
-        names = {part.lower() for key, value in attrs if key in ("class", "id", "role") and value for part in NAME_PARTS.findall(value)}
-        inside_article = any(open_tag in ARTICLE for open_tag, _, _ in self.stack)
-        hidden = tag in FURNITURE or (tag == "header" and not inside_article)
-        hidden = hidden or bool(names & FURNITURE_NAMES) and tag not in ("html", "body", *ARTICLE)
+        names = {name for key, value in attrs if key in ("class", "id", "role") and value for name in value.lower().split()}
+        inside_article = any(open_tag in ARTICLE for open_tag, _, _, _ in self.stack)
+        furniture = tag in FURNITURE or (tag == "header" and not inside_article)
+        # A heading's id repeats its words.
+        furniture = furniture or bool(names & FURNITURE_NAMES) and tag not in ("html", "body", *ARTICLE, *HEADINGS)
+        at = self.stack[-1][3] if self.stack else 0
+        if furniture:
+            self.furniture.append([at, tag in BESIDE or bool(names & BESIDE), 0, 0])
+            at = len(self.furniture) - 1
+        if tag in ARTICLE:
+            self.furniture[at][2] += 1
+            self.furniture[at][3] += tag == "main"
         label = next((value for key, value in attrs if key == "class" and value), "")
-        self.stack.append((tag, f"{tag}.{label}" if label else tag, hidden))
-        self.hidden += hidden
+        self.stack.append((tag, f"{tag}.{label}" if label else tag, tag in UNSEEN, at))
+        self.hidden += tag in UNSEEN
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -140,7 +183,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html)
     parser.close()
     parser.flush()
-    blocks = parser.blocks
+    blocks = parser.shown()
     if not blocks:
         return ""
     ratio = fused_ratios(blocks)
