@@ -175,6 +175,48 @@ def fused_ratios(blocks: list[tuple[tuple[str, ...], str, int]]) -> dict[tuple[s
     return {path: sqrt(c) * log1p(m) for path, c, m in zip(sums, chars, marks, strict=True)}
 
 
+def tag_of(path: tuple[str, ...]) -> str:
+    """The tag of a path's last step."""
+    return path[-1].partition(".")[0] if path else ""
+
+
+def content_paths(blocks: list[tuple[tuple[str, ...], str, int]]) -> set[tuple[str, ...]]:
+    """The tag paths of the page's main text.
+
+    These are all paths within the content element, and those elsewhere that reach the
+    threshold or hold sentences, with all that their own elements hold. Where the content element is an
+    article, only the elements around it add to it: other articles are other texts.
+    """
+    ratio = fused_ratios(blocks)
+    mean = sum(ratio.values()) / len(ratio)
+    least = mean - THRESHOLD * sqrt(sum((r - mean) ** 2 for r in ratio.values()) / len(ratio))
+    chars, links, sentences = (dict.fromkeys(ratio, 0) for _ in range(3))
+    for path, text, link_chars in blocks:
+        chars[path] += len(text)
+        links[path] += link_chars
+        sentences[path] += 1 if PUNCTUATION.search(text) else -1
+    # Of few paths with text, the lesser ones miss any threshold that is drawn from their spread.
+    reached = [p for p in ratio if ratio[p] >= least or sentences[p] > 0]
+    # Lists of links choose no content element, unless there is nothing else.
+    reached = [p for p in reached if links[p] <= LINK_SHARE * chars[p]] or reached
+    # The element that holds a path's text; an article element stands for all within it.
+    holder = {}
+    for path in reached:
+        ends = [k + 1 for k, step in enumerate(path) if step.partition(".")[0] in ARTICLE]
+        holder[path] = path[: ends[-1]] if ends else path[: max(1, len(path) - 1)]
+    held: dict[tuple[str, ...], int] = {}
+    for path, element in holder.items():
+        held[element] = held.get(element, 0) + chars[path]
+    content = max(held, key=held.get)
+    if tag_of(content) in ARTICLE:
+        elements, single = {content}, {p for p, element in holder.items() if content[: len(element)] == element and tag_of(element) in ARTICLE}
+    else:
+        elements, single = {content, *(e for e in held if tag_of(e) not in ("html", "body", ""))}, set(reached)
+    # The page's title may stand beside the content element.
+    single |= {p for p in ratio if tag_of(p) == "h1" and content[: len(p) - 1] == p[:-1]}
+    return single | {p for p in ratio if any(p[:k] in elements for k in range(len(p) + 1))}
+
+
 def main_text(html: str | None) -> str:
     """The page's main text, one line for each block; empty for a null, empty or textless page."""
     if not html:
@@ -186,19 +228,14 @@ def main_text(html: str | None) -> str:
     blocks = parser.shown()
     if not blocks:
         return ""
-    ratio = fused_ratios(blocks)
-    mean = sum(ratio.values()) / len(ratio)
-    least = mean - THRESHOLD * sqrt(sum((r - mean) ** 2 for r in ratio.values()) / len(ratio))
-    # Text on the chosen paths, by the element that holds it; an article element stands for all within it.
-    held: dict[tuple[str, ...], float] = {}
-    for path, text, _ in blocks:
-        if ratio[path] >= least:
-            ends = [k + 1 for k, step in enumerate(path) if step.partition(".")[0] in ARTICLE]
-            holder = path[: ends[-1]] if ends else path[: max(1, len(path) - 1)]
-            held[holder] = held.get(holder, 0) + len(text)
-    content = max(held, key=held.get) if held else ()
-    chosen = [b for b in blocks if b[0][: len(content)] == content]
-    return "\n".join(text for _, text, links in chosen if links <= LINK_SHARE * len(text) or len(chosen) == 1)
+    kept = content_paths(blocks)
+    lines, follows = [], False
+    for path, text, links in reversed(blocks):
+        # A heading belongs to the text that it introduces.
+        follows = path in kept or (follows and tag_of(path[-1:]) in HEADINGS)
+        if follows and links <= LINK_SHARE * len(text):
+            lines.append(text)
+    return "\n".join(reversed(lines))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
