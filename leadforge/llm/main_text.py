@@ -230,10 +230,10 @@ def main_text(html: str | None) -> str:
         return ""
     kept = content_paths(blocks)
     lines, follows = [], False
-    for path, text, links in reversed(blocks):
+    for path, text, _ in reversed(blocks):
         # A heading belongs to the text that it introduces.
         follows = path in kept or (follows and tag_of(path[-1:]) in HEADINGS)
-        if follows and links <= LINK_SHARE * len(text):
+        if follows:
             lines.append(text)
     return "\n".join(reversed(lines))
 
