@@ -31,8 +31,9 @@ ACCOUNT = re.compile(
     re.IGNORECASE | re.ASCII,
 )
 ADDRESS = re.compile(r"""\b(?:[a-z][a-z0-9+]{1,15}://[^\s"'<>]{4,256}|(?:host|server|endpoint)["']?\x20{0,9}[:=]\x20{0,9}["']?[A-Za-z0-9.:-]{4,253})""")
-# Letters of both cases and digits, mixed, without a word's look.
-RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,19}[0-9])(?=[a-z0-9+/_=-]{0,19}[A-Z])[A-Za-z0-9+/_=-]{20,128}(?![A-Za-z0-9+/_=-])")
+# A run that may be random, after a name and '=' too; '=' within it only pads its end.
+RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+=*+(?![A-Za-z0-9+/_-])")
+CAPITAL, DIGIT = re.compile(r"[A-Z]"), re.compile(r"[0-9]")
 
 
 def certain(text: str) -> list[tuple[int, int, int]]:
@@ -45,14 +46,31 @@ def certain(text: str) -> list[tuple[int, int, int]]:
     return found + [(HEX, *m.span()) for m in HEX_STRING.finditer(text)]
 
 
+def looks_random(value: str) -> bool:
+    return len(value) >= 20 and bool(CAPITAL.search(value) and DIGIT.search(value))
+
+
+def random_strings(text: str, addresses: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """Strings that look random; of an address's path, one segment alone must."""
+    k = 0
+    for m in RANDOM.finditer(text):
+        if looks_random(m[0]):
+            while k < len(addresses) and addresses[k][2] <= m.start():
+                k += 1
+            in_path = k < len(addresses) and addresses[k][1] <= m.start() and text[m.start() - 1] != "="
+            if not in_path or any(map(looks_random, m[0].split("/"))):
+                yield SECRET, *m.span()
+
+
 def weak(text: str) -> list[tuple[int, int, int]]:
     """Parts that may belong to a credential."""
     found = []
     if "=" in text or ":" in text:  # without an account or an address, no random string is reported
         found += [(IDENTIFIER, *m.span()) for m in ACCOUNT.finditer(text)]
-        found += [(ENDPOINT, *m.span()) for m in ADDRESS.finditer(text)]
+        addresses = [(ENDPOINT, *m.span()) for m in ADDRESS.finditer(text)]
+        found += addresses
         if found or "AKIA" in text:
-            found += [(SECRET, *m.span()) for m in RANDOM.finditer(text)]
+            found += random_strings(text, addresses)
     return found
 
 
