@@ -31,6 +31,9 @@ CARD_NUMBER = re.compile(r"(?<![0-9])[0-9]([\x20-]?[0-9]){15,}")
 PHONE_NUMBER = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # What may be an identifier in no known format: a token with five digits or more, or an @.
 CANDIDATE = re.compile(r"(?<!\S)(?=\S{0,64}(?:@|[0-9]))[^\s]{5,64}(?!\S)")
+# Short groups with digits, joined by single blanks, as account and phone numbers are printed; four letters may name a bank.
+_GROUP = r"(?=[A-Z()/-]{0,4}[0-9])[A-Z0-9()/-]{1,9}"
+GROUPED = re.compile(rf"(?<!\S){_GROUP}(?:[\x20\xa0](?:[A-Z]{{4}}[\x20\xa0])?{_GROUP}){{1,9}}(?![^\s.,;:!?\"'\]}}>])")
 EDGES = ".,;:!?\"'()[]{}<>#*%$&|"
 # A context must have this share of known identifiers, counted as if there were so many more unknown ones.
 MIN_CONFIDENCE, UNSEEN = 0.6, 5
@@ -81,6 +84,16 @@ def identifiers(text: str, sure: list[tuple[int, int, int]]) -> Iterator[tuple[s
     if not sure and "@" not in text and not DIGIT.search(text):
         return
     taken = sorted((s, e) for _, s, e in sure)
+    free = 0
+    for start, end in [*taken, (len(text), len(text))]:
+        for m in GROUPED.finditer(text, free, max(free, start)):
+            token = m[0].strip(EDGES)
+            if ")" in token and "(" not in token:
+                token = f"({token}"
+            if len(DIGIT.findall(token)) >= 5:
+                at = m.start() + m[0].index(token)
+                yield token, False, at, at + len(token), contexts(text, at)
+        free = max(free, end)
     k = 0
     for m in CANDIDATE.finditer(text):
         while k < len(taken) and taken[k][1] <= m.start():
@@ -136,7 +149,11 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     tokens = found.select("row", F.explode("tokens").alias("t")).select("row", "t.*")
     learned = discovered(tokens.select(F.explode("patterns").alias("pattern"), "token", "known"))
     span = F.struct(F.lit(CONTEXT).alias("kind"), "start", "end", "token")
-    by_row = tokens.where("not known").join(learned, "token").groupBy("row").agg(F.collect_list(span).alias("learned"))
+    by_row = tokens.where("not known").join(learned, "token").groupBy("row").agg(F.collect_list(span).alias("all"))
+    # A group that is known by itself counts only where the whole number isn't known.
+    by_row = by_row.select("row", F.filter("all", lambda s: ~F.exists("all", lambda o: (
+        (o["start"] <= s["start"]) & (o["end"] >= s["end"]) & (o["end"] - o["start"] > s["end"] - s["start"])
+    ))).alias("learned"))
     none = F.array().cast("array<struct<kind:int,start:int,end:int,token:string>>")
     return found.join(by_row, "row", "left").select("doc_id", "certain", F.coalesce("learned", none).alias("learned"))
 
