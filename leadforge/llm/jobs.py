@@ -16,7 +16,10 @@ from leadforge.llm import (
     packing,
     personal_data,
     quality,
+    spelling,
+    token_counts,
     toxicity,
+    whitening,
 )
 from leadforge.llm.common import documents
 from leadforge.session import configure
@@ -86,3 +89,21 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Which licence each document is, and which ones its lines grant."""
     configure(spark)
     return licences.find_licences(documents(spark, folder))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens each document has, and whether that is more than a model's context of 1024."""
+    configure(spark)
+    return token_counts.count_tokens(documents(spark, folder), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding on its table's 16 leading principal components, scaled to variance 1."""
+    configure(spark)
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of all documents, and of which more frequent word each may be a misspelling."""
+    configure(spark)
+    return spelling.spelling_variants(documents(spark, folder))
