@@ -23,6 +23,7 @@ from leadforge.plans import enrich as E
 from leadforge.session import configure, materialize, run_folder
 from leadforge.sources import csv_files as CSV
 from leadforge.sources.tables import Tables
+from leadforge.streaming import enrichment as INC
 from leadforge.streaming import jobs as S
 
 
@@ -209,7 +210,13 @@ def enrich_leads_evidence(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_leads_incremental(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return S.enrich_leads_incremental(spark, folder, t.fetch_attempts, t.model_replies)
+    return INC.enrich_leads_incremental(spark, folder, t.fetch_attempts, t.model_replies)
+
+
+def stream_enrich_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Domains enriched and skipped, and seconds spent, in each weekly batch of arriving leads."""
+    t = _t(spark, folder)
+    return INC.stream_enrich_latency(spark, t.leads, t.fetch_attempts, t.model_replies)
 
 
 def run_metrics(spark: SparkSession, folder: str) -> DataFrame:

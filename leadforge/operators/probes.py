@@ -18,6 +18,7 @@ from leadforge.config import NO_CRAWL_REASON, NO_CRAWL_STATUS
 from leadforge.functions import sql_text as _q
 from leadforge.functions.text import html_to_text
 from leadforge.functions.values import size_from_text
+from leadforge.operators.joins import join_answers
 
 GRADE_LOW = 200
 GRADE_HIGH = 1500
@@ -219,7 +220,7 @@ def recrawl_changes(attempts: DataFrame) -> DataFrame:
     # The two greatest crawls per domain through a bounded top-2 aggregate: max, then max below it.
     last = ordered.groupBy("domain").agg(F.max("c").alias("last"), F.count(F.lit(1)).alias("n"))
     prev = (
-        ordered.join(last.filter(F.col("n") >= 2), "domain")
+        join_answers(ordered, last.filter(F.col("n") >= 2))
         .filter(F.col("c") < F.col("last"))
         .groupBy("domain")
         .agg(F.max("c").alias("prev"), F.first("last").alias("last"))

@@ -58,11 +58,13 @@ def classify_attempts(replies: DataFrame) -> DataFrame:
     )
 
 
-def resolve_replies(replies: DataFrame) -> DataFrame:
+def resolve_replies(replies: DataFrame, calls: bool = False) -> DataFrame:
     """One decision per request_id, with the latest request per domain and profile marked.
 
     Copies of a reply row change no ``min`` or ``max``, so no de-duplication pass is needed.
+    With ``calls``, that column lists the request's distinct attempts and their seconds.
     """
+    attempts = [F.collect_set(F.struct("reply_id", "latency_s")).alias("calls")] if calls else []
     a = classify_attempts(replies)
     in_budget = F.col("attempt").between(1, MAX_ATTEMPTS)
     decisive = in_budget & F.col("attempt_class").isin(*R.DECISIVE_CLASSES)
@@ -73,6 +75,7 @@ def resolve_replies(replies: DataFrame) -> DataFrame:
         F.min(
             F.when(decisive, F.struct("attempt", "reply_id", "attempt_class", "json_text"))
         ).alias("d"),
+        *attempts,
     )
     latest = requests.groupBy("domain", "prompt_profile").agg(
         F.max(F.struct("started_at", "request_id")).request_id.alias("request_id")
@@ -88,6 +91,7 @@ def resolve_replies(replies: DataFrame) -> DataFrame:
         F.when(success, d.json_text).alias("json_text"),
         F.coalesce(F.col("is_latest"), F.lit(False)).alias("is_latest"),
         "started_at",
+        *(["calls"] if calls else []),
     )
 
 

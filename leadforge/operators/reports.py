@@ -131,11 +131,13 @@ def enrichment_backlog(leads: DataFrame, attempts: DataFrame, replies: DataFrame
 
 
 def enrichment_coverage_by_country(leads: DataFrame, attempts: DataFrame, replies: DataFrame) -> DataFrame:
-    rows = distinct_leads(leads).select(
-        country_key(F.col("country")).alias("country_key"),
-        "domain",
-        is_pending(F.col("category")).alias("p"),
-        (is_pending(F.col("category")) & has_domain(F.col("domain"))).alias("w"),
+    """Pending leads per country, and how many of them the stored crawl and replies cover.
+
+    Leads are counted per country and domain before they meet the crawl, so that no join gets a domain's leads.
+    """
+    pending = is_pending(F.col("category"))
+    rows = distinct_leads(leads).groupBy(country_key(F.col("country")).alias("country_key"), "domain").agg(
+        F.count_if(pending).alias("p"), F.count_if(pending & has_domain(F.col("domain"))).alias("w")
     )
     probes = resolve_probes(attempts).select(
         "domain", F.lit(True).alias("crawled"), (F.col("website_status") == "reachable").alias("reachable")
@@ -145,14 +147,8 @@ def enrichment_coverage_by_country(leads: DataFrame, attempts: DataFrame, replie
         .select("domain", F.lit(True).alias("answerable"))
     )
     j = rows.join(probes, "domain", "left").join(answerable, "domain", "left")
-    w = F.col("w")
-    return j.groupBy("country_key").agg(
-        F.count_if(F.col("p")).alias("pending"),
-        F.count_if(w).alias("with_domain"),
-        F.count_if(w & F.coalesce(F.col("crawled"), F.lit(False))).alias("crawled"),
-        F.count_if(w & F.coalesce(F.col("reachable"), F.lit(False))).alias("reachable"),
-        F.count_if(w & F.coalesce(F.col("answerable"), F.lit(False))).alias("answerable"),
-    )
+    covered = [F.sum(F.when(F.col(c), F.col("w")).otherwise(0)).alias(c) for c in ("crawled", "reachable", "answerable")]
+    return j.groupBy("country_key").agg(F.sum("p").alias("pending"), F.sum("w").alias("with_domain"), *covered)
 
 
 def stale_crawls(leads: DataFrame, attempts: DataFrame, max_age_days: int = STALE_AFTER_DAYS) -> DataFrame:

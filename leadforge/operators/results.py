@@ -17,6 +17,7 @@ from leadforge.functions.values import (
     size_rank,
     website_label_ok,
 )
+from leadforge.operators.joins import join_answers
 
 
 def latest_result_per_domain(results: DataFrame) -> DataFrame:
@@ -128,7 +129,7 @@ def merge_results_into_leads(leads: DataFrame, results: DataFrame) -> DataFrame:
     latest = latest_result_per_domain(results).select(
         "domain", *[F.col(c).alias(f"__r_{c}") for c in RESULT_COLUMNS], F.lit(True).alias("__hit")
     )
-    joined = leads.join(latest, "domain", "left")
+    joined = join_answers(leads, latest)
     merged = is_pending(F.col("category")) & F.col("__hit").isNotNull()
     cols = []
     for c in RESULT_COLUMNS:

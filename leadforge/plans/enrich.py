@@ -15,17 +15,17 @@ once; the crawl and reply tables are semi-joined to it before any heavy work.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from leadforge.config import RESULT_COLUMNS, STANDARD, Profile
 from leadforge.functions.values import has_domain, is_pending, size_from_text
+from leadforge.operators.joins import join_answers
 from leadforge.operators.leads import conform_schema, pending_with_domain
 from leadforge.operators.probes import (
     attempts_until_decision,
-    fetch_sites,
     probe_texts,
     snippets,
     with_probe_defaults,
@@ -34,18 +34,6 @@ from leadforge.operators.replies import domain_results, resolve_replies
 from leadforge.session import configure, run_folder
 
 
-@dataclass
-class RunTables:
-    """Lazy plans of one enrichment run, before anything is written."""
-
-    leads: DataFrame
-    work: DataFrame
-    attempts: DataFrame
-    probes: DataFrame
-    replies: DataFrame
-    results: DataFrame
-
-
 def work_domains(leads: DataFrame) -> DataFrame:
     """Distinct pending domains of a conformed lead table."""
     return pending_with_domain(leads).select("domain").distinct()
@@ -65,10 +53,10 @@ def domain_probes(work: DataFrame, attempts: DataFrame) -> DataFrame:
     return probes.withColumn("size_3000", size_from_text(F.col("snippet_3000")))
 
 
-def domain_requests(work: DataFrame, replies: DataFrame, profile: Profile) -> DataFrame:
+def domain_requests(work: DataFrame, replies: DataFrame, profile: Profile, calls: bool = False) -> DataFrame:
     """Resolved model requests of the work domains under one prompt profile."""
     mine = replies.filter(F.col("prompt_profile") == profile.name).join(work, "domain", "left_semi")
-    return resolve_replies(mine)
+    return resolve_replies(mine, calls)
 
 
 def result_rows(requests: DataFrame, probes: DataFrame, profile: Profile) -> DataFrame:
@@ -81,16 +69,22 @@ def result_rows(requests: DataFrame, probes: DataFrame, profile: Profile) -> Dat
     )
 
 
-def merge_results(leads: DataFrame, results: DataFrame) -> DataFrame:
+def merge_results(leads: DataFrame, results: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Overwrite the eight result columns on pending rows whose domain has a result.
 
-    A new null wins over the stored value. The planner broadcasts the result table when
-    its size is below the threshold; otherwise a sort-merge join whose skewed lead
-    partitions AQE splits.
+    A new null wins over the stored value. ``observation`` gets total_rows, processed_rows and
+    failed_rows when the merged leads are written.
     """
-    r = results.select("domain", *[F.col(c).alias(f"__new_{c}") for c in RESULT_COLUMNS], F.lit(True).alias("__hit"))
-    joined = leads.join(r, "domain", "left")
+    new = [F.col(c).alias(f"__new_{c}") for c in (*RESULT_COLUMNS, "outcome")]
+    joined = join_answers(leads, results.select("domain", *new, F.lit(True).alias("__hit")))
     apply = is_pending(F.col("category")) & has_domain(F.col("domain")) & F.col("__hit").isNotNull()
+    if observation:
+        joined = joined.observe(
+            observation,
+            F.count(F.lit(1)).alias("total_rows"),
+            F.count_if(apply).alias("processed_rows"),
+            F.count_if(apply & (F.col("__new_outcome") == "failed")).alias("failed_rows"),
+        )
     cols = []
     for name in leads.columns:
         if name in RESULT_COLUMNS:
@@ -100,21 +94,16 @@ def merge_results(leads: DataFrame, results: DataFrame) -> DataFrame:
     return joined.select(*cols)
 
 
-def plan_run(leads: DataFrame, attempts: DataFrame, replies: DataFrame, profile: Profile) -> RunTables:
-    """Build the lazy plans of a run (nothing runs until a table is written or read)."""
-    conformed = conform_schema(leads)
-    work = work_domains(conformed)
-    probes = domain_probes(work, attempts)
-    requests = domain_requests(work, replies, profile)
-    results = result_rows(requests, probes, profile)
-    return RunTables(
-        leads=conformed,
-        work=work,
-        attempts=fetch_sites(work, attempts),
-        probes=probes,
-        replies=requests,
-        results=results,
-    )
+def call_counts() -> list[Column]:
+    """Attempts of the latest requests and their seconds, as aggregates over resolved requests with ``calls``."""
+    calls = F.when(F.col("is_latest"), F.col("calls"))
+    timed = F.filter(calls["latency_s"], lambda s: s.isNotNull())
+    return [
+        F.sum(F.size(calls)).alias("model_calls"),
+        F.sum(F.size(timed)).alias("timed_calls"),
+        F.sum(F.aggregate(timed, F.lit(0.0), lambda total, s: total + s)).alias("latency_s"),
+        F.max(F.array_max(timed)).alias("max_latency_s"),
+    ]
 
 
 def enrich_leads(
@@ -128,11 +117,13 @@ def enrich_leads(
     """Run the batch job and return the enriched lead table as written.
 
     Writes the attempts, probes, replies, results and leads tables under ``out_dir``
-    (a new folder under the checkpoint root when not given), replacing earlier output.
+    (a new folder under the checkpoint root when not given), replacing earlier output, and
+    a metrics table of one row, which is counted while the others are written.
     """
     configure(spark)
     folder = run_folder(spark, f"enrich_{profile.name}", out_dir)
-    conformed = conform_schema(leads)
+    conformed, began = conform_schema(leads), time.monotonic()
+    asked, answered, merged = (Observation(name) for name in ("asked", "answered", "merged"))
 
     def write(df: DataFrame, name: str) -> DataFrame:
         path = os.path.join(folder, name)
@@ -142,40 +133,30 @@ def enrich_leads(
     work = write(work_domains(conformed), "work")
     probes = write(domain_probes(work, attempts), "probes")
     write(attempts_until_decision(probes, attempts), "attempts")
-    requests = write(domain_requests(work, replies, profile), "replies")
-    results = write(result_rows(requests, probes, profile), "results")
-    return write(merge_results(conformed, results), "leads")
-
-
-def run_metrics(leads: DataFrame, attempts: DataFrame, replies: DataFrame, profile: Profile = STANDARD) -> DataFrame:
-    """One-row summary of an enrichment run over stored data."""
-    run = plan_run(leads, attempts, replies, profile)
-    res = run.results.select("domain", F.col("outcome"), F.col("website_status"), F.lit(True).alias("hit"))
-    rows = run.leads.select("domain", "category").join(res, "domain", "left")
-    processed = is_pending(F.col("category")) & has_domain(F.col("domain")) & F.col("hit").isNotNull()
-    row_stats = rows.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(processed).alias("processed_rows"),
-        F.count_if(processed & (F.col("outcome") == "failed")).alias("failed_rows"),
-    )
-    dom_stats = run.results.agg(
-        F.count(F.lit(1)).alias("domains"),
-        F.count_if(F.col("website_status") == "reachable").alias("reachable_domains"),
-    )
-    used = run.replies.filter(F.col("is_latest")).select("request_id")
-    calls = (
-        replies.join(used, "request_id", "left_semi")
-        .dropDuplicates(["reply_id"])
-        .agg(
-            F.count(F.lit(1)).alias("model_calls"),
-            F.avg("latency_s").alias("avg_latency_s"),
-            F.max("latency_s").alias("max_latency_s"),
-        )
-    )
+    requests = write(domain_requests(work, replies, profile, calls=True).observe(asked, *call_counts()).drop("calls"), "replies")
+    reachable = F.count_if(F.col("website_status") == "reachable").alias("reachable_domains")
+    rows = result_rows(requests, probes, profile).observe(answered, F.count(F.lit(1)).alias("domains"), reachable)
+    results = write(rows, "results")
+    out = write(merge_results(conformed, results, merged), "leads")
+    calls = asked.get
+    counts = {**answered.get, **merged.get, "model_calls": calls["model_calls"] or 0}
+    seconds = {
+        "avg_latency_s": calls["latency_s"] / calls["timed_calls"] if calls["timed_calls"] else None,
+        "max_latency_s": calls["max_latency_s"],
+        "elapsed_s": time.monotonic() - began,
+    }
+    columns = [*(f"{c} long" for c in counts), *(f"{c} double" for c in seconds)]
+    write(spark.createDataFrame([(*counts.values(), *seconds.values())], ", ".join(columns)), "metrics")
+    return out
+
+
+def run_metrics(leads: DataFrame, attempts: DataFrame, replies: DataFrame, profile: Profile = STANDARD, out_dir: str | None = None) -> DataFrame:
+    """Run the enrichment and return its one-row summary, as counted while the run wrote its tables."""
+    spark = leads.sparkSession
+    folder = run_folder(spark, f"enrich_{profile.name}", out_dir)
+    enrich_leads(spark, leads, attempts, replies, profile, folder)
     pct = F.bround(F.try_divide(F.col("processed_rows") * 100.0, F.col("total_rows")), 2)
-    one = F.lit(0).alias("k")
-    joined = row_stats.select("*", one).join(dom_stats.select("*", one), "k").join(calls.select("*", one), "k")
-    return joined.select(
+    return spark.read.parquet(os.path.join(folder, "metrics")).select(
         "total_rows", "processed_rows", "failed_rows", pct.cast("double").alias("processed_pct"),
         "domains", "reachable_domains", "model_calls", "avg_latency_s", "max_latency_s",
     )
@@ -185,7 +166,7 @@ def pending_lead_site_sizes(leads: DataFrame, attempts: DataFrame) -> DataFrame:
     """Per pending lead row with a domain: its probe and the keyword size of its site text."""
     rows = pending_with_domain(leads).select("lead_id", "domain")
     probes = domain_probes(rows.select("domain").distinct(), attempts)
-    return rows.join(probes, "domain", "left").select(
+    return join_answers(rows, probes.select("domain", "website_status", "website_reason", "size_3000")).select(
         "lead_id", "domain", "website_status", "website_reason",
         F.col("size_3000").alias("company_size"),
     )

@@ -7,14 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadforge.config import RESULT_COLUMNS, STANDARD
 from leadforge.functions.replies import error_class
 from leadforge.functions.values import has_domain, is_pending
-from leadforge.operators.leads import conform_schema
 from leadforge.operators.probes import error_reason, response_status
-from leadforge.plans.enrich import domain_probes, domain_requests, result_rows, work_domains
 from leadforge.session import configure, run_folder
-from leadforge.streaming.common import exists, read_stream, run_available, unseen_rows, write_batch
+from leadforge.streaming.common import read_stream, run_available, unseen_rows, write_batch
 
 DAY_US = 86400 * 1_000_000
 
@@ -140,46 +137,3 @@ def stream_crawl_outcomes_hourly(spark: SparkSession, folder: str, out_dir: str
         F.count_if(F.col("s") == "unreachable").alias("unreachable"),
         F.count_if((F.col("s") == "unreachable") & (F.col("r") == "Timeout")).alias("timeouts"),
     )
-
-
-def enrich_leads_incremental(
-    spark: SparkSession,
-    folder: str,
-    attempts: DataFrame,
-    replies: DataFrame,
-    out_dir: str | None = None,
-    max_files: int | None = None,
-) -> DataFrame:
-    """Resumable enrichment: each micro-batch's pending domains, minus those already finished 'ok'.
-
-    Results are appended under the batch id; the returned table holds one row per
-    domain, from its latest batch.
-    """
-    configure(spark)
-    root, ckpt, results = _folders(spark, "enrich_leads_incremental", out_dir)
-
-    # Named types: while no batch has found an answer, the folder holds no file to read them from.
-    types = [f"{c} {'bigint' if c == 'confidence' else 'string'}" for c in ("domain", *RESULT_COLUMNS, "outcome")]
-    answers = spark.read.schema(", ".join([*types, "batch_id bigint"]))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        work = work_domains(conform_schema(batch))
-        if exists(spark, results):
-            done = (
-                answers.parquet(results)
-                .filter((F.col("batch_id") < batch_id) & (F.col("outcome") == "ok"))
-                .select("domain")
-            )
-            work = work.join(done, "domain", "left_anti")
-        work = work.cache()
-        probes = domain_probes(work, attempts).cache()
-        rows = result_rows(domain_requests(work, replies, STANDARD), probes, STANDARD)
-        write_batch(rows, results, batch_id)
-        probes.unpersist()
-        work.unpersist()
-
-    run_available(read_stream(spark, folder, "leads", max_files), handle, ckpt)
-    latest = answers.parquet(results).groupBy("domain").agg(
-        F.max(F.struct("batch_id", *RESULT_COLUMNS, "outcome")).alias("r")
-    )
-    return latest.select("domain", *[F.col("r")[c].alias(c) for c in (*RESULT_COLUMNS, "outcome")])

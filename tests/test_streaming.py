@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from leadforge.operators.leads import dedupe_leads
+from leadforge.operators.leads import dedupe_leads, pending_with_domain
 from leadforge.plans.enrich import enrich_leads
 from leadforge.sources.tables import Tables
+from leadforge.streaming import enrichment
 from leadforge.streaming import jobs as S
 from leadforge.streaming.common import unseen_rows, write_batch
 from tests.compare import rows
@@ -91,9 +92,9 @@ def test_incremental_matches_batch(spark, odd, staged, scratch):
     src, release = staged
     t = Tables(spark, odd)
     out = os.path.join(scratch, "inc")
-    S.enrich_leads_incremental(spark, src, t.fetch_attempts, t.model_replies, out, max_files=1)
+    enrichment.enrich_leads_incremental(spark, src, t.fetch_attempts, t.model_replies, out, max_files=1)
     release()
-    got = S.enrich_leads_incremental(spark, src, t.fetch_attempts, t.model_replies, out, max_files=1)
+    got = enrichment.enrich_leads_incremental(spark, src, t.fetch_attempts, t.model_replies, out, max_files=1)
     enrich_leads(spark, t.leads, t.fetch_attempts, t.model_replies, out_dir=os.path.join(scratch, "batch"))
     want = spark.read.parquet(os.path.join(scratch, "batch", "results")).drop("profile")
     assert got.count() == got.select("domain").distinct().count()
@@ -112,3 +113,39 @@ def test_a_batch_opens_only_its_own_days(spark, tmp_path):
     assert {f.split("day=")[1][:10] for f in fresh.inputFiles() if "day=" in f} == {"2026-03-04"}
     replayed = unseen_rows(spark, batch, "lead_id", "ingested_at", sink, 3)
     assert sorted(r.lead_id for r in replayed.collect()) == [3, 23, 99]
+
+
+def test_a_batch_opens_only_its_own_buckets(spark, odd, tmp_path):
+    t = Tables(spark, odd)
+    run = enrichment.IncrementalEnrichment(spark, t.fetch_attempts, t.model_replies, str(tmp_path))
+    run.enrich(t.leads, 0)
+    domain = run.latest_results().where("outcome = 'ok'").first().domain
+    one = t.leads.where((F.col("domain") == domain) & F.col("category").isNull()).limit(1)
+    one = one if one.count() else spark.createDataFrame([(1, domain, None)], "lead_id long, domain string, category string")
+    own = one.select(run.results.bucket()).first()[0]
+    requests, unanswered, probes = run.work(one, 1)
+    assert requests.count() == 1 and unanswered.count() == 0  # finished by the earlier batch
+    for table in (unanswered, probes):
+        files = table.inputFiles()
+        assert files and all(f"/bucket={own}/" in f for f in files)
+    assert run.work(one, 0)[1].count() == 1  # a replay of the first batch answers it again
+
+
+def test_weekly_log_after_restart(spark, odd, tmp_path):
+    t = Tables(spark, odd)
+    leads = t.leads.withColumn("week", F.to_date(F.date_trunc("week", "ingested_at")))
+    weeks = sorted(r.week for r in leads.select("week").distinct().collect())
+    half = leads.where(F.col("week") < weeks[len(weeks) // 2]).drop("week")
+    enrichment.stream_enrich_latency(spark, half, t.fetch_attempts, t.model_replies, str(tmp_path))
+    log = enrichment.stream_enrich_latency(spark, t.leads, t.fetch_attempts, t.model_replies, str(tmp_path)).collect()
+    found = {r.week_start: (r.enriched, r.skipped) for r in log}
+
+    asked = {r.domain for r in t.model_replies.where("prompt_profile = 'standard'").collect()}
+    results = enrichment.IncrementalEnrichment(spark, t.fetch_attempts, t.model_replies, str(tmp_path)).latest_results()
+    good, done, wanted = {r.domain for r in results.where("outcome = 'ok'").collect()}, set(), {}
+    pending = pending_with_domain(leads).select("week", "domain").distinct().collect()
+    for week in weeks:
+        mine = {r.domain for r in pending if r.week == week} & asked
+        wanted[week] = (len(mine - done), len(mine & done))
+        done |= mine & good
+    assert found == wanted and len(log) == len(weeks) and all(r.seconds > 0 for r in log)
