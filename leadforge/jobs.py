@@ -20,6 +20,7 @@ from leadforge.operators import reports as REP
 from leadforge.operators import results as RES
 from leadforge.operators import similarity as SIM
 from leadforge.plans import enrich as E
+from leadforge.plans import lead_files as LF
 from leadforge.session import configure, materialize, run_folder
 from leadforge.sources import csv_files as CSV
 from leadforge.sources.tables import Tables
@@ -229,6 +230,12 @@ def ingest_lead_files(spark: SparkSession, folder: str) -> DataFrame:
     return CSV.ingest_lead_files(spark, t.lead_files, run_folder(spark, "ingest_lead_files"))
 
 
+def enrich_lead_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer the pending domains of raw CSV lead files and write each file again, enriched."""
+    t = _t(spark, folder)
+    return LF.enrich_lead_files(spark, t.lead_files, t.fetch_attempts, t.model_replies)
+
+
 def lead_file_quality(spark: SparkSession, folder: str) -> DataFrame:
     return CSV.lead_file_quality(_t(spark, folder).lead_files)
 

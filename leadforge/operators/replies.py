@@ -11,7 +11,7 @@ window partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadforge.config import (
@@ -178,6 +178,12 @@ def request_results(resolved: DataFrame) -> DataFrame:
     return df.withColumn("failed", failed).withColumn("result_outcome", outcome)
 
 
+def failed_fields(profile: Profile) -> list[Column]:
+    """The six answered fields of a domain without a usable answer."""
+    values = {**dict.fromkeys(("category", "email_provider", "website"), "Unknown"), "company_size": profile.failure_size, "other_industry_category": "N/A"}
+    return [*(F.lit(v).alias(c) for c, v in values.items()), F.lit(0).cast("bigint").alias("confidence")]
+
+
 def failure_defaults(resolved: DataFrame, probes: DataFrame) -> DataFrame:
     """The failure row of each latest request that yields no usable answer, with its site probe."""
     failed = request_results(resolved).filter(F.col("is_latest") & F.col("failed"))

@@ -74,9 +74,8 @@ class IncrementalEnrichment:
         self.requests = BucketedTable(spark, os.path.join(root, "requests"), requests.schema, buckets).replace(requests)
         self.results = BucketedTable(spark, os.path.join(root, "sink"), RESULTS, buckets)
 
-    def work(self, leads: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The requests of a batch's pending domains, those without a good answer from an earlier batch, and the probes."""
-        domains = work_domains(conform_schema(leads)).cache()
+    def work(self, domains: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The requests of a batch's domains, those without a good answer from an earlier batch, and the probes."""
         buckets = sorted(r[0] for r in domains.select(self.results.bucket()).distinct().collect())
         requests = self.requests.read(buckets).join(domains, "domain", "left_semi")
         done = self.results.read(buckets).where((F.col("batch_id") < batch_id) & (F.col("outcome") == "ok"))
@@ -84,12 +83,14 @@ class IncrementalEnrichment:
 
     def enrich(self, leads: DataFrame, batch_id: int) -> tuple[int, int]:
         """Answer a batch's domains and store the results; returns how many were answered, and how many skipped as done."""
-        requests, unanswered, probes = self.work(leads, batch_id)
+        domains = work_domains(conform_schema(leads)).cache()
+        requests, unanswered, probes = self.work(domains, batch_id)
         answers = result_rows(unanswered, probes, STANDARD).drop("profile").cache()
         self.results.append(answers, batch_id)
         enriched = answers.count()
         skipped = requests.count() - enriched
         answers.unpersist()
+        domains.unpersist()
         return enriched, skipped
 
     def latest_results(self) -> DataFrame:

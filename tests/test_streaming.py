@@ -120,8 +120,7 @@ def test_a_batch_opens_only_its_own_buckets(spark, odd, tmp_path):
     run = enrichment.IncrementalEnrichment(spark, t.fetch_attempts, t.model_replies, str(tmp_path))
     run.enrich(t.leads, 0)
     domain = run.latest_results().where("outcome = 'ok'").first().domain
-    one = t.leads.where((F.col("domain") == domain) & F.col("category").isNull()).limit(1)
-    one = one if one.count() else spark.createDataFrame([(1, domain, None)], "lead_id long, domain string, category string")
+    one = spark.createDataFrame([(domain,)], "domain string")
     own = one.select(run.results.bucket()).first()[0]
     requests, unanswered, probes = run.work(one, 1)
     assert requests.count() == 1 and unanswered.count() == 0  # finished by the earlier batch
