@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def announce(spark: SparkSession, path: str, text: str, after: int) -> int:
+    """Write a small file whose time is later than ``after``, and return its time in milliseconds.
+
+    File streams take files in the order of their times, which some stores keep in whole seconds.
+    """
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    while True:
+        out = files.create(p, True)
+        out.write(bytearray(text.encode()))
+        out.close()
+        written = files.getFileStatus(p).getModificationTime()
+        if written > after:
+            return written
+        time.sleep(0.005)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:
     """Write one micro-batch's rows under ``batch_id``, replacing only what that batch wrote before.
 

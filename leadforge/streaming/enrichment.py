@@ -7,6 +7,7 @@ batch and not the size of the crawl or of what earlier batches have answered.
 
 from __future__ import annotations
 
+import json
 import os
 import time
 from math import ceil
@@ -21,10 +22,10 @@ from leadforge.operators.probes import resolve_probes
 from leadforge.operators.replies import resolve_replies
 from leadforge.plans.enrich import result_rows, work_domains
 from leadforge.session import configure, run_folder
-from leadforge.streaming.common import exists, read_stream, run_available, write_batch
+from leadforge.streaming.common import announce, exists, read_stream, run_available, write_batch
 
 DOMAINS_A_BUCKET = 50_000
-FEWEST_BUCKETS = 16
+FEWEST_BUCKETS = 4
 # Named types, since a run that has found no answer yet has no file to read them from.
 RESULTS = StructType(
     [StructField(c, LongType() if c in ("confidence", "batch_id") else StringType()) for c in ("domain", *RESULT_COLUMNS, "outcome", "batch_id")]
@@ -74,24 +75,23 @@ class IncrementalEnrichment:
         self.requests = BucketedTable(spark, os.path.join(root, "requests"), requests.schema, buckets).replace(requests)
         self.results = BucketedTable(spark, os.path.join(root, "sink"), RESULTS, buckets)
 
-    def work(self, domains: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The requests of a batch's domains, those without a good answer from an earlier batch, and the probes."""
+    def work(self, domains: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The requests of a batch's domains, ``done`` where an earlier batch has a good answer, and the probes."""
         buckets = sorted(r[0] for r in domains.select(self.results.bucket()).distinct().collect())
-        requests = self.requests.read(buckets).join(domains, "domain", "left_semi")
         done = self.results.read(buckets).where((F.col("batch_id") < batch_id) & (F.col("outcome") == "ok"))
-        return requests, requests.join(done, "domain", "left_anti"), self.probes.read(buckets)
+        requests = self.requests.read(buckets).join(domains, "domain", "left_semi")
+        marked = requests.join(done.select("domain", F.lit(True).alias("done")).distinct(), "domain", "left")
+        return marked.withColumn("done", F.coalesce("done", F.lit(False))), self.probes.read(buckets)
 
     def enrich(self, leads: DataFrame, batch_id: int) -> tuple[int, int]:
         """Answer a batch's domains and store the results; returns how many were answered, and how many skipped as done."""
         domains = work_domains(conform_schema(leads)).cache()
-        requests, unanswered, probes = self.work(domains, batch_id)
-        answers = result_rows(unanswered, probes, STANDARD).drop("profile").cache()
-        self.results.append(answers, batch_id)
-        enriched = answers.count()
-        skipped = requests.count() - enriched
-        answers.unpersist()
+        requests, probes = self.work(domains, batch_id)
+        counts = requests.agg(F.count_if(~F.col("done")), F.count_if("done")).first()
+        if counts[0]:
+            self.results.append(result_rows(requests.where("not done").drop("done"), probes, STANDARD).drop("profile"), batch_id)
         domains.unpersist()
-        return enriched, skipped
+        return counts[0], counts[1]
 
     def latest_results(self) -> DataFrame:
         """One row per domain, from its latest batch."""
@@ -130,8 +130,9 @@ def deliver_weeks(leads: DataFrame, root: str) -> str:
     weeks = spark.read.parquet(os.path.join(root, "leads")).select("week_start").distinct()
     if exists(spark, announced):
         weeks = weeks.join(spark.read.schema("week_start date").json(announced), "week_start", "left_anti")
-    for row in sorted(weeks.collect()):  # one row a week; a file stream takes files in the order of their times
-        spark.createDataFrame([row], "week_start date").coalesce(1).write.mode("append").json(announced)
+    last = 0
+    for (start,) in sorted(weeks.collect()):  # one row a week
+        last = announce(spark, os.path.join(announced, f"{start}.json"), json.dumps({"week_start": str(start)}), last)
     return announced
 
 

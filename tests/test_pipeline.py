@@ -71,3 +71,22 @@ def test_run_metrics_counts(spark, tables, scratch):
     assert 0 <= m.failed_rows <= m.processed_rows <= m.total_rows
     assert m.processed_pct == round(100.0 * m.processed_rows / m.total_rows, 2)
     assert m.reachable_domains <= m.domains
+
+
+@pytest.mark.parametrize("kept", ["false", "category = 'Healthcare'", "domain = 'nowhere.test'"])
+def test_runs_without_work_have_metrics(tables, kept):
+    leads = tables.leads.where(kept)
+    m = run_metrics(leads, tables.fetch_attempts, tables.model_replies).first()
+    assert (m.total_rows, m.processed_rows, m.domains, m.model_calls, m.avg_latency_s) == (leads.count(), 0, 0, 0, None)
+    assert m.processed_pct == (0.0 if leads.count() else None)
+
+
+def test_run_metrics_without_copies(spark, tables):
+    """Calls and seconds are those of the distinct replies to the latest requests."""
+    m = run_metrics(tables.leads, tables.fetch_attempts, tables.model_replies).first()
+    work = tables.leads.where(is_pending(F.col("category")) & has_domain(F.col("domain"))).select("domain").distinct()
+    mine = tables.model_replies.where("prompt_profile = 'standard'").join(work, "domain", "left_semi")
+    first = mine.groupBy("domain", "request_id").agg(F.min("requested_at").alias("at"))
+    latest = first.groupBy("domain").agg(F.max(F.struct("at", "request_id")).request_id.alias("request_id"))
+    calls = mine.join(latest, "request_id", "left_semi").dropDuplicates(["reply_id"]).agg(F.count("*"), F.avg("latency_s"), F.max("latency_s")).first()
+    assert (m.model_calls, m.max_latency_s) == (calls[0], calls[2]) and m.avg_latency_s == pytest.approx(calls[1])

@@ -122,12 +122,12 @@ def test_a_batch_opens_only_its_own_buckets(spark, odd, tmp_path):
     domain = run.latest_results().where("outcome = 'ok'").first().domain
     one = spark.createDataFrame([(domain,)], "domain string")
     own = one.select(run.results.bucket()).first()[0]
-    requests, unanswered, probes = run.work(one, 1)
-    assert requests.count() == 1 and unanswered.count() == 0  # finished by the earlier batch
-    for table in (unanswered, probes):
+    requests, probes = run.work(one, 1)
+    assert [r.done for r in requests.collect()] == [True]  # finished by the earlier batch
+    for table in (requests, probes):
         files = table.inputFiles()
         assert files and all(f"/bucket={own}/" in f for f in files)
-    assert run.work(one, 0)[1].count() == 1  # a replay of the first batch answers it again
+    assert [r.done for r in run.work(one, 0)[0].collect()] == [False]  # a replay of the first batch answers it again
 
 
 def test_weekly_log_after_restart(spark, odd, tmp_path):
