@@ -60,25 +60,29 @@ def contamination(documents: DataFrame, items: DataFrame, size: int = WINDOW_WOR
     blocks = -(-windows.count() // WINDOWS_AT_ONCE)
     words = F.col("words")
 
-    def hashes(length: int) -> Column:
+    def windows_of(length: int) -> Column:
         return F.when(
             F.size(words) >= length,
-            F.transform(
+            F.transform(  # word by word, since `slice` would copy the whole text's words for each window
                 F.sequence(F.lit(1), F.size(words) - length + 1),
-                lambda i: F.struct(i.alias("start"), F.xxhash64(F.slice(words, i, length)).alias("hash")),
+                lambda i: F.struct(i.alias("start"), F.array(*[F.get(words, i + k) for k in range(-1, length - 1)]).alias("words")),
             ),
-        ).otherwise(F.array().cast("array<struct<start:int,hash:bigint>>"))
-
-    runs = hashes(lengths[0]) if len(lengths) == 1 else F.flatten(F.array(*map(hashes, lengths or [size])))
-    runs_of_documents = documents.select("doc_id", words_of(F.col("text")).alias("words")).select(
-        "doc_id", "words", F.size(words).alias("n_words"), F.explode_outer(runs).alias("run")
+        ).otherwise(F.array().cast("array<struct<start:int,words:array<string>>>"))
+
+    # A window's row carries its own words alone, so that the work grows in proportion to a text's length.
+    runs = windows_of(lengths[0]) if len(lengths) == 1 else F.flatten(F.array(*map(windows_of, lengths or [size])))
+    runs_of_documents = (
+        documents.select("doc_id", words_of(F.col("text")).alias("words"))
+        .select("doc_id", "words", F.size(words).alias("n_words"))  # counted before the windows, whose rows then need no words
+        .select("doc_id", "n_words", F.explode_outer(runs).alias("run"))
+        .withColumn("hash", F.xxhash64("run.words"))
     )
 
     def hits(block: int) -> DataFrame:
         w = windows.where(F.pmod("hash", F.lit(max(blocks, 1))) == block).withColumnsRenamed(
             {"hash": "w_hash", "words": "w_words"}
         )
-        same = (F.col("run.hash") == F.col("w_hash")) & (F.slice(words, F.col("run.start"), F.col("length")) == F.col("w_words"))
+        same = (F.col("hash") == F.col("w_hash")) & (F.col("run.words") == F.col("w_words"))
         found = F.col("w_hash").isNotNull()
         return (
             runs_of_documents.join(F.broadcast(w), same, "left")
