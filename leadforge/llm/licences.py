@@ -19,7 +19,7 @@ SPELLINGS = (
     ("copyright owner", "copyright holder"), ("merchantibility", "merchantability"), ("acknowledgement", "acknowledgment"),
     ("favour", "favor"), ("organisation", "organization"), ("https", "http"),
 )
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}©(]*(?:copyright\s*(?:\(c\)|©|\d{4})|\(c\)\s|©|all rights reserved).*$"
+COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}©(\n\r\x{85}\x{2028}\x{2029}]*+(?:copyright\s*(?:\(c\)|©|\d{4})|\(c\)\s|©|all rights reserved).*$"
 
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
