@@ -8,6 +8,7 @@ their scope (a paragraph), and a weak part is reported only where both other kin
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Window
@@ -27,10 +28,10 @@ ASSIGNMENT = re.compile(
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_STRING = re.compile(r"[0-9a-f]{24,}")
 ACCOUNT = re.compile(
-    r"""\b(?:user|username|login|account|client_?id|access_?id)["']?\x20{0,9}[:=]\x20{0,9}["']?([A-Za-z0-9._@-]{3,64})""",
+    r"""\b(?:user|username|login|account|client_?id|access_?id)["']?\x20{0,9}[:=]\x20{0,9}["']?([A-Za-z0-9._@-]{3,})""",
     re.IGNORECASE | re.ASCII,
 )
-ADDRESS = re.compile(r"""\b(?:[a-z][a-z0-9+]{1,15}://[^\s"'<>]{4,256}|(?:host|server|endpoint)["']?\x20{0,9}[:=]\x20{0,9}["']?[A-Za-z0-9.:-]{4,253})""")
+ADDRESS = re.compile(r"""\b(?:[a-z][a-z0-9+]{1,15}://[^\s"'<>]{4,}|(?:host|server|endpoint)["']?\x20{0,9}[:=]\x20{0,9}["']?[A-Za-z0-9.:-]{4,})""")
 # A run that may be random, after a name and '=' too; '=' within it only pads its end.
 RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+=*+(?![A-Za-z0-9+/_-])")
 CAPITAL, DIGIT = re.compile(r"[A-Z]"), re.compile(r"[0-9]")
@@ -83,20 +84,20 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     def start():
         def each(doc_id: int, text: str | None) -> Iterator[tuple]:
             sure, parts = certain(text or ""), weak(text or "")
-            scopes = [m.start() for m in re.finditer(r"\n\s*\n", text)] if parts else []
-            yield doc_id, as_dicts(sure), as_dicts(parts), scopes
+            breaks = [m.start() for m in re.finditer(r"\n\s*\n", text)] if parts else []
+            scoped = [{**span, "scope": bisect_left(breaks, span["start"])} for span in as_dicts(parts + sure if parts else [])]
+            yield doc_id, as_dicts(sure), scoped
 
         return each
 
     found = stored(
-        map_rows(documents.select("doc_id", "text"), f"doc_id long, certain array<{SPAN}>, parts array<{SPAN}>, breaks array<int>", start)
+        map_rows(documents.select("doc_id", "text"), f"doc_id long, certain array<{SPAN}>, parts array<struct<kind:int,start:int,end:int,scope:int>>", start)
         .withColumn("row", F.monotonically_increasing_id()),
         "secret_parts",
     )
-    part, breaks = F.col("part"), F.col("breaks")
-    parts = found.where(F.size("parts") > 0).select("row", "breaks", F.explode(F.concat("parts", "certain")).alias("part")).select(
-        "row", "part", part["start"].alias("start"),
-        F.size(F.filter(breaks, lambda b: b < part["start"])).alias("scope"),
+    part = F.col("part")
+    parts = found.select("row", F.explode("parts").alias("part")).select(
+        "row", F.struct("part.kind", "part.start", "part.end").alias("part"), "part.start", "part.scope",
         F.when(part["kind"].isin(IDENTIFIER, ACCESS), IDENTIFIER).when(part["kind"] == ENDPOINT, ENDPOINT).otherwise(SECRET).alias("role"),
     )
     near = Window.partitionBy("row", "scope").orderBy("start").rangeBetween(-REACH, REACH)
