@@ -121,8 +121,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every document, null and empty ones too.
 
     Rows whose id's CRC-32 is divisible by 5 are held out: their labels are never read.
-    Several labels of one id count as toxic if one is. Without labels of both kinds, every
-    document gets the share of toxic labels as its score.
+    Several labels of one id count as toxic if one is. Without labels of both kinds to fit the
+    trees on, every document gets the share of toxic labels as its score.
     """
     held_out = share_of("doc_id", 5) == 0
     drawn = (
@@ -134,10 +134,12 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
         .withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int")),
         "toxicity_training",
     )
-    kinds = {r["toxic"]: r["count"] for r in training.groupBy("toxic").count().collect()}
+    calibrating = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0
+    counts = {(r[0], r[1]): r[2] for r in training.groupBy(calibrating.alias("calibrating"), "toxic").count().collect()}
+    fitted, checked = ({kind: n for (part, kind), n in counts.items() if part == which} for which in (False, True))
     everything = documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.lit(2).alias("lexicon"), "text")
-    if len(kinds) < 2:
-        share = F.lit(kinds.get(1, 0) / max(sum(kinds.values()), 1))
+    if len(fitted) < 2:
+        share = F.lit((fitted.get(1, 0) + checked.get(1, 0)) / max(sum(counts.values()), 1))
         return everything.select("doc_id", "held_out", share.alias("score"), (share >= 0.5).cast("int").alias("predicted"))
 
     lexicons = learn_lexicon(training)
@@ -145,14 +147,15 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     rows = training.select("doc_id", F.lit(False).alias("held_out"), F.col("half").alias("lexicon"), "text")
     features = stored(featured(rows, lexicons).join(F.broadcast(drawn), "doc_id"), "toxicity_features")
     learned = assemble(features.coalesce(FITTING_TASKS))
-    calibrating = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0
     trees = GBTClassifier(labelCol="toxic", maxIter=12, maxDepth=3, stepSize=0.3, seed=7).fit(learned.where(~calibrating))
 
     def raw_scores(frame: DataFrame) -> DataFrame:
         return trees.transform(frame).withColumn("raw", vector_to_array("probability")[1])
 
     isotonic = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="score")
-    calibrated = isotonic.fit(raw_scores(learned).select("raw", F.col("toxic").cast("double").alias("toxic")))
+    # Rows that the trees haven't seen, unless these lack one kind of label.
+    unseen = learned.where(calibrating) if len(checked) == 2 else learned
+    calibrated = isotonic.fit(raw_scores(unseen).select("raw", F.col("toxic").cast("double").alias("toxic")))
     scored = calibrated.transform(raw_scores(assemble(featured(everything, lexicons))).select("doc_id", "held_out", "raw"))
     # A trace of the trees' own score keeps the order within the steps of the isotonic fit.
     score = F.least(F.greatest(0.999 * F.col("score") + 0.001 * F.col("raw"), F.lit(0.0)), F.lit(1.0))
