@@ -9,6 +9,7 @@ pieces last. Spark then numbers the pieces of each length and looks up their pla
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -48,6 +49,19 @@ class WordIds(dict):
     def __init__(self, encoder: Tokenizer):
         super().__init__()
         self.encoder, self.merges = encoder, encoder.model
+        self.special = {token.content: pack_numbers("<I", i) for i, token in encoder.get_added_tokens_decoder().items()}
+        self.names = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
+
+    def of_text(self, text: str) -> bytes:
+        """The ids of a whole text. Special tokens named in it, as they are written, count as one each."""
+        found, at = [], 0
+        for name in self.names.finditer(text) if any(s in text for s in self.special) else ():
+            found += [*self.of_words(text[at : name.start()]), self.special[name[0]]]
+            at = name.end()
+        return b"".join([*found, *self.of_words(text[at:] if at else text)])
+
+    def of_words(self, text: str) -> Iterator[bytes]:
+        return map(self.__getitem__, text.encode("utf-8", "replace").lower().split())  # the tokenizer lower-cases too
 
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(MARKS)
@@ -87,8 +101,7 @@ def tokenised_pieces(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_
         known, end = word_ids(definition.value), pack_numbers("<I", END_OF_TEXT)
 
         def each(doc_id: int, text: str | None) -> Iterator[tuple]:
-            words = (text or "").encode("utf-8", "replace").lower().split()  # the tokenizer lower-cases too
-            ids = b"".join([*map(known.__getitem__, words), end])
+            ids = known.of_text(text or "") + end
             for piece, at in enumerate(range(0, len(ids), 4 * size)):
                 part = ids[at : at + 4 * size]
                 yield doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)
