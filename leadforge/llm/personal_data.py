@@ -170,18 +170,20 @@ def personal_data_report(documents: DataFrame) -> DataFrame:
 
 
 def masked(text: str | None, learned: list[str] | None) -> str | None:
-    """The text with each identifier replaced by its kind in brackets."""
+    """The text with each identifier replaced by its kind in brackets.
+
+    A learned token is masked where it stands by itself, not within a longer one.
+    """
     if text is None:
         return None
+    sure, known = certain(text), set(learned if learned is not None else ())
+    spans = sure + [(CONTEXT, s, e) for token, _, s, e, _ in (identifiers(text, sure) if known else ()) if token in known]
     out, at = [], 0
-    for start, end, kind in sorted((s, e, KINDS[k]) for k, s, e in certain(text)):
+    for start, end, kind in sorted((s, e, KINDS[k]) for k, s, e in spans):
         if end > at:
             out += [text[at:start], f"[{kind}]"] if start >= at else []
             at = end
-    text = "".join([*out, text[at:]])
-    for token in sorted(set(learned if learned is not None else ()), key=len, reverse=True):
-        text = text.replace(token, f"[{KINDS[CONTEXT]}]")
-    return text
+    return "".join([*out, text[at:]])
 
 
 def without_personal_data(documents: DataFrame) -> DataFrame:
