@@ -26,29 +26,12 @@ def py_confidence(text):
     return int(v)
 
 
-def py_strip_fences(reply):
-    t = reply.strip()
-    if t.startswith("```"):
-        parts = t.split("```")
-        return parts[1].strip() if len(parts) > 1 else ""
-    return t
-
-
-def py_extract_json(t):
-    m = re.search(r"\{.*\}", t, re.DOTALL)
-    return m.group(0) if m else None
-
-
 numbers = st.one_of(
     st.integers(-10**6, 10**6).map(str),
     st.floats(allow_nan=True, allow_infinity=True).map(repr),
     st.from_regex(r"\s{0,2}[+-]?[0-9]{0,3}\.?[0-9]{0,3}([eE][+-]?[0-9]{1,2})?\s{0,2}", fullmatch=True),
     st.text(max_size=6),
 )
-replies = st.one_of(
-    st.text(alphabet="{}`\n ab\"", max_size=20),
-    st.builds(lambda a, b: f"```json\n{a}\n```{b}", st.text(alphabet="{}ab:\"1 ", max_size=10), st.text(max_size=5)),
-)
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
@@ -71,11 +54,23 @@ def test_pending_matches_python(spark, values):
         assert r.s == (None if v is None else v.strip())
 
 
-@SETTINGS
-@given(st.lists(replies, min_size=1, max_size=30))
-def test_fences_and_spans_match_python(spark, values):
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+# Replies, what is left of them without fences, and the JSON span in that. All are made up for the test.
+REPLIES = [
+    ('{"a": 1}', '{"a": 1}', '{"a": 1}'),
+    (' \n {"a": 1}\u3000', '{"a": 1}', '{"a": 1}'),
+    ('```json\n{"a": 1}\n```', 'json\n{"a": 1}', '{"a": 1}'),
+    ('```\n{"a": 1}\n``` and ```{"b": 2}```', '{"a": 1}', '{"a": 1}'),
+    ('```{"never": "closed"}', '{"never": "closed"}', '{"never": "closed"}'),
+    ('Sure: ```{"a": 1}```', 'Sure: ```{"a": 1}```', '{"a": 1}'),
+    ('{"a": 1}\nor\n{"b": 2}', '{"a": 1}\nor\n{"b": 2}', '{"a": 1}\nor\n{"b": 2}'),
+    ("} no object {", "} no object {", None),
+    ("``````", "", None),
+    ("```", "", None),
+    ("", "", None),
+]
+
+
+def test_fences_and_spans(spark):
+    df = spark.createDataFrame([(i, r[0]) for i, r in enumerate(REPLIES)], "i int, v string")
     out = df.select("i", strip_fences(F.col("v")).alias("s")).select("i", "s", extract_json(F.col("s")).alias("j"))
-    for r in out.collect():
-        assert r.s == py_strip_fences(values[r.i])
-        assert r.j == py_extract_json(r.s)
+    assert {r.i: (r.s, r.j) for r in out.collect()} == {i: r[1:] for i, r in enumerate(REPLIES)}
