@@ -1,6 +1,8 @@
 """Lead files with very long fields and unusual headers; all records are made up for the tests."""
 
-from leadforge.sources.csv_files import ingest_lead_files
+from pyspark.sql import functions as F
+
+from leadforge.sources.csv_files import ingest_lead_files, split_record
 
 SCHEMA = "record_id long, file_name string, record_no int, record string"
 
@@ -22,3 +24,8 @@ def test_pages_stay_out_of_aggregations(spark, sf001):
 
     plan = probe_texts(read_table(spark, sf001, "fetch_attempts"))._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Aggregate" in line and "html#" in line]
+
+
+def test_one_trailing_carriage_return_is_dropped(spark):
+    df = spark.createDataFrame([("a,b\r",), ("a,b\r\r",), ("\r",)], "record string")
+    assert [r[0] for r in df.select(split_record(F.col("record"))).collect()] == [["a", "b"], ["a", "b\r"], []]
