@@ -39,14 +39,6 @@ def error_class(text: Column) -> Column:
     return found
 
 
-def class_of_error(text: str) -> str:
-    """``error_class`` for one text, to decide on a retry within a task."""
-    return next(
-        (name for name, exact, any_case in ERROR_CLASSES if any(t in text for t in exact) or any(t in text.lower() for t in any_case)),
-        "fatal",
-    )
-
-
 def attempt_class(error: Column, reply: Column, stripped: Column, json_text: Column) -> Column:
     """Class of one model attempt: success, or the class of its error text."""
     no_json = F.concat(F.lit(NO_JSON_PREFIX), stripped)
