@@ -22,8 +22,14 @@ CATEGORIES = (
 # The eight company-size buckets, smallest first; their bounds overlap, so only the order counts.
 SIZES = ("solo", "1 to 5", "5 to 20", "20 to 50", "50 to 100", "100 to 200", "200 to 500", "500+")
 
-# Labels for how much a website says about the company.
-WEBSITE_LABELS = ("unreachable", "no_info", "little_info", "much_info")
+# Labels for how much a website says about the company, with what each stands for.
+WEBSITE_MEANINGS = {
+    "unreachable": "the site cannot be loaded",
+    "no_info": "it loads, but tells nothing about a business",
+    "little_info": "it tells something, but not enough to know what the company does",
+    "much_info": "it describes the business clearly",
+}
+WEBSITE_LABELS = tuple(WEBSITE_MEANINGS)
 
 # Confidence bands: (low, high, label), bounds inclusive.
 CONFIDENCE_BANDS = (

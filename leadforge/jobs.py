@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadforge.config import BULK, EVIDENCE, STANDARD
+from leadforge.operators import agreement as A
 from leadforge.operators import companies as C
 from leadforge.operators import leads as L
 from leadforge.operators import learn as ML
+from leadforge.operators import links as LINKS
 from leadforge.operators import probes as P
 from leadforge.operators import replies as RP
 from leadforge.operators import reports as REP
@@ -415,3 +417,22 @@ def publish_valid_answers(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_history(spark: SparkSession, folder: str) -> DataFrame:
     return RES.run_history(_t(spark, folder).batch_results)
+
+
+def company_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one record per company from the lead table, the partners' leads and the raw lead files."""
+    t = _t(spark, folder)
+    records = CSV.loaded_leads(CSV.parse_lead_files(t.lead_files))
+    return _written(C.company_directory(t.leads, t.partner_leads, records, t.email_providers, t.batch_results), "company_directory")
+
+
+def compare_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return A.compare_profiles(_t(spark, folder).batch_results)
+
+
+def calibrate_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    return A.calibrate_confidence(_t(spark, folder).batch_results)
+
+
+def find_section_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return LINKS.find_section_pages(_t(spark, folder).fetch_attempts)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from leadforge.config import CATEGORIES, RESULT_COLUMNS, SIZES
 from leadforge.functions import sql_text as _q
-from leadforge.functions.values import category_ok, coerce_confidence, domain_key, is_pending, size_rank
+from leadforge.functions.values import category_ok, coerce_confidence, country_key, domain_key, is_pending, size_rank
 from leadforge.operators.leads import distinct_leads
+from leadforge.operators.results import LATEST_VALID_ANSWERS_SQL, with_broken_rules
 
 
 def company_key(domain: Column) -> Column:
@@ -70,6 +71,45 @@ def company_segments(leads: DataFrame, providers: DataFrame) -> DataFrame:
     return parts.unionByName(by_category, allowMissingColumns=True).unionByName(parts.agg(*sums), allowMissingColumns=True)
 
 
+def company_directory(leads: DataFrame, partner_leads: DataFrame, records: DataFrame, providers: DataFrame, results: DataFrame) -> DataFrame:
+    """One row per company named by a lead, a partner's lead or a record of a loaded lead file.
+
+    ``records`` are the loaded records with their domain and country. The answer is the newest
+    one in the lead table, else the latest valid result; ``answered_from`` says which. E-mail
+    services are no companies. Mentions are counted per country before they meet per company.
+    """
+    company = company_key(F.col("domain")).alias("company")
+    known = F.when(category_ok(F.col("category")), F.struct("ingested_at", "lead_id", "category", "company_size"))
+    one = F.lit(1).cast("long")
+    mentions = (
+        distinct_leads(leads).select(
+            company, country_key(F.col("country")).alias("country"), one.alias("leads"), F.col("signed_up_at").alias("seen"), known.alias("known")
+        )
+        .unionByName(distinct_leads(partner_leads).select(company, one.alias("partner_leads"), F.col("received_at").alias("seen")), allowMissingColumns=True)
+        .unionByName(records.select(company, country_key(F.col("country")).alias("country"), one.alias("file_records")), allowMissingColumns=True)
+    )
+    counts = ("leads", "partner_leads", "file_records")
+
+    merged = [*(F.sum(F.coalesce(c, F.lit(0))).alias(c) for c in counts), F.min("seen").alias("seen"), F.max("known").alias("known")]
+    votes = F.when(F.col("country").isNotNull(), F.struct(-(F.col("leads") + F.col("file_records")), "country"))
+    companies = (
+        mentions.where("company IS NOT NULL").groupBy("company", "country").agg(*merged)
+        .groupBy("company").agg(*merged, F.min(votes)["country"].alias("country"))
+        .join(providers.select(F.lower("provider_domain").alias("company")), "company", "left_anti")
+    )
+    valid = (
+        with_broken_rules(results).where(F.size("broken_rules") == 0).groupBy(company)
+        .agg(F.max(F.struct("batch_id", "written_at", "result_id", "category", "company_size")).alias("valid"))
+        .where("company IS NOT NULL")
+    )
+    in_leads = F.col("known").isNotNull()
+    return companies.join(valid, "company", "left").select(
+        "company", *counts, F.col("seen").alias("first_seen"), "country",
+        *(F.when(in_leads, F.col("known")[c]).otherwise(F.col("valid")[c]).alias(c) for c in ("category", "company_size")),
+        F.when(in_leads, F.lit("leads")).when(F.col("valid").isNotNull(), F.lit("results")).alias("answered_from"),
+    )
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what the operators return.
 
 _LABELS = ", ".join(f"'{c}'" for c in CATEGORIES)
@@ -105,3 +145,33 @@ companies AS (
 SELECT category, company_size, count(*) AS companies, CAST(coalesce(sum(leads), 0) AS BIGINT) AS leads
 FROM companies GROUP BY GROUPING SETS ((category, company_size), (category), ())
 """
+
+# Needs ``file_records``: the loaded records of the lead files, with domain and country.
+COMPANY_DIRECTORY_SQL = f"""
+WITH {_KEYED},
+mentions AS (
+  SELECT DISTINCT 'l' AS source, lead_id, domain, signed_up_at AS seen, country FROM leads
+  UNION ALL SELECT DISTINCT 'p', lead_id, domain, received_at, NULL FROM partner_leads
+  UNION ALL SELECT 'f', NULL, domain, NULL, country FROM file_records
+),
+named AS (
+  SELECT *, {_q.domain_key()} AS company, {_q.country_key()} AS place FROM mentions
+  WHERE contains({_q.domain_key()}, '.') AND {_q.domain_key()} NOT IN (SELECT lower(provider_domain) FROM email_providers)
+),
+places AS (
+  SELECT company, place FROM named WHERE place IS NOT NULL AND source <> 'p' GROUP BY company, place
+  QUALIFY row_number() OVER (PARTITION BY company ORDER BY count(*) DESC, place) = 1
+),
+valid AS (
+  SELECT {_q.domain_key()} AS company, a.category, a.company_size
+  FROM ({LATEST_VALID_ANSWERS_SQL}) a JOIN (SELECT result_id, written_at FROM batch_results) USING (result_id)
+  QUALIFY row_number() OVER (PARTITION BY {_q.domain_key()} ORDER BY batch_id DESC, written_at DESC, result_id DESC) = 1
+)
+SELECT n.company, count(*) FILTER (WHERE source = 'l') AS leads, count(*) FILTER (WHERE source = 'p') AS partner_leads,
+       count(*) FILTER (WHERE source = 'f') AS file_records, min(seen) AS first_seen, any_value(p.place) AS country,
+       any_value(CASE WHEN k.lead_id IS NULL THEN v.category ELSE k.category END) AS category,
+       any_value(CASE WHEN k.lead_id IS NULL THEN v.company_size ELSE k.company_size END) AS company_size,
+       any_value(CASE WHEN k.lead_id IS NOT NULL THEN 'leads' WHEN v.company IS NOT NULL THEN 'results' END) AS answered_from
+FROM named n LEFT JOIN places p USING (company) LEFT JOIN known k USING (company) LEFT JOIN valid v USING (company)
+GROUP BY n.company
+"""

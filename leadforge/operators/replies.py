@@ -23,7 +23,7 @@ from leadforge.config import (
     REQUIRED_REPLY_KEYS,
     SIZES,
     UNKNOWN_SIZES,
-    WEBSITE_LABELS,
+    WEBSITE_MEANINGS,
     Profile,
 )
 from leadforge.functions import replies as R
@@ -278,6 +278,7 @@ def render_prompts(snips: DataFrame, profile: Profile) -> DataFrame:
         if profile.evidence_wording
         else "Always give your best estimate of the size, even when the site is silent."
     )
+    website_labels = "; ".join(f"'{label}' ({meaning})" for label, meaning in WEBSITE_MEANINGS.items())
     head = (
         "Classify the company behind a web domain. Reply with one JSON object and nothing else, "
         "with the keys domain, category, other_industry_category, company_size, email_provider, "
@@ -286,7 +287,7 @@ def render_prompts(snips: DataFrame, profile: Profile) -> DataFrame:
         "other_industry_category: a short industry description when category is 'Other', else 'N/A'.\n"
         f"company_size: one of {_quoted_list(SIZES)}. {size_rule}\n"
         "email_provider: 'Yes' when the domain is mainly an e-mail service, else 'No'.\n"
-        f"website: one of {_quoted_list(WEBSITE_LABELS)}, judging how much the site says about the company.\n"
+        f"website: one of {website_labels}.\n"
         "confidence: a whole number from 0 to 100 (90-100 very confident, 70-89 moderate, "
         "40-69 low, 0-39 very low).\n"
     )

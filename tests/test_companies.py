@@ -2,9 +2,15 @@
 
 from datetime import datetime
 
+import pytest
+
+from leadforge import jobs
 from leadforge.config import RESULT_COLUMNS
+from leadforge.operators import companies
 from leadforge.operators.companies import company_segments, reuse_known_answers
 from leadforge.operators.results import latest_valid_answers, run_history, with_broken_rules
+from leadforge.sources.csv_files import loaded_leads, parse_lead_files
+from tests.compare import assert_same, duck
 
 LEADS = "lead_id bigint, domain string, ingested_at timestamp, " + ", ".join(f"{c} string" for c in RESULT_COLUMNS)
 
@@ -59,3 +65,13 @@ def test_an_invalid_result_never_replaces_a_valid_one(spark):
     }
     runs = {r.batch_id: (r.results, r.ok, r.elapsed_s, r.new_domains, r.done_domains, round(r.done_pct)) for r in run_history(results).collect()}
     assert runs == {1: (1, 1, 0.0, 1, 1, 33), 2: (2, 1, 1.0, 0, 1, 33), 3: (1, 1, 0.0, 1, 2, 67)}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_company_directory_matches_reference_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    con = duck(folder)
+    records = parse_lead_files(spark.read.parquet(f"{folder}/lead_files.parquet"))
+    file_records = loaded_leads(records).toPandas()
+    con.register("file_records", file_records)
+    assert_same(jobs.company_directory(spark, folder), con, companies.COMPANY_DIRECTORY_SQL, "company_directory")

@@ -3,7 +3,7 @@
 import pytest
 
 from leadforge import jobs
-from leadforge.operators import companies, leads, probes, replies, reports, results
+from leadforge.operators import agreement, companies, leads, probes, replies, reports, results
 from tests.compare import assert_same, duck
 
 REFERENCE_SQL = {
@@ -49,6 +49,8 @@ REFERENCE_SQL = {
     "company_segments": companies.COMPANY_SEGMENTS_SQL,
     "publish_valid_answers": results.LATEST_VALID_ANSWERS_SQL,
     "run_history": results.RUN_HISTORY_SQL,
+    "compare_profiles": agreement.COMPARE_PROFILES_SQL,
+    "calibrate_confidence": agreement.CALIBRATE_CONFIDENCE_SQL,
 }
 
 
