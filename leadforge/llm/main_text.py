@@ -10,9 +10,11 @@ element, and its blocks are the main text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 from math import log1p, sqrt
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -42,10 +44,19 @@ BESIDE = frozenset(
     "aside footer nav comment comments cookie cookies disqus related sidebar comment-list comments-area comments-section cookie-banner "
     "cookie-consent cookie-notice disqus_thread page-footer related-articles related-posts site-footer widget-area".split()
 )
+# Words that name furniture within a longer name, such as sidebar-right; not beside those of what holds the article too.
+COMMENT_WORDS = frozenset(("comment", "comments", "commentlist", "commenter", "disqus"))
+FURNITURE_WORDS = frozenset(
+    "advert advertisement breadcrumb breadcrumbs consent cookie cookies gdpr newsletter notice popup promo sidebar sponsored subscribe".split()
+)
+HOLDER_WORDS = frozenset("article body content layout main page post wrap".split())
+STATES = frozenset("closed enabled has is no open with without".split())
+BESIDE_WORDS = COMMENT_WORDS | {"consent", "cookie", "cookies", "gdpr", "notice", "sidebar"}
 ARTICLE = frozenset(("article", "main"))
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 # Elements that a start tag of the same kind closes, and where that search ends.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+CLOSABLE = frozenset({"p"}.union(*CLOSES.values()))
 SCOPE = frozenset("article aside body div footer header html main nav section table ul ol dl td th blockquote".split())
 
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？；：]")
@@ -54,112 +65,220 @@ THRESHOLD = 0.5
 LINK_SHARE = 0.6
 
 
-class _Blocks(HTMLParser):
-    """Collect ``(path, text, link characters, furniture)`` for each block of text.
+# One piece of markup. What is never closed runs to the end of the page, as in a browser, so each character is read once.
+MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))"""
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)"""
+    r"""|<[!?/][^>]*+(?:>|\Z)""",
+    re.DOTALL,
+)
+NAMED = re.compile(r"""(?<![^\s/"'])(class|id|role)\s*+=\s*+(?:"([^"]*+)|'([^']*+)|([^\s>"']++))""", re.IGNORECASE)
+# Elements whose content is text up to their own end tag, whatever it holds.
+RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in ("script", "style", "title", "textarea", "iframe")}
+
+
+def names_furniture(name: str) -> bool:
+    """Whether a class, id or role names page furniture, as a whole or by one of its words."""
+    if name in FURNITURE_NAMES:
+        return True
+    words = set(re.split("[-_]+", name))
+    if words & STATES:
+        return False
+    return bool(words & COMMENT_WORDS or (words & FURNITURE_WORDS and not words & HOLDER_WORDS))
+
+
+class _Open(NamedTuple):
+    """An open element: its place in the tree of tag paths and what holds for all within it."""
+
+    tag: str
+    path: int
+    unseen: bool
+    furniture: int
+    in_article: bool
+    closable: dict[str, int]  # where the innermost open elements stand that a start tag may close
+
+
+class _Page:
+    """The blocks of text of a page as ``(path, text, link characters, furniture)``.
 
-    The last is the number of the innermost piece of page furniture around the block, 0 if there is none.
+    Tag paths are numbered, each after the path around it; 0 is the page itself. The last entry is
+    the number of the innermost piece of page furniture around the block, 0 if there is none.
     """
 
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, str, bool, int]] = []  # tag, step of the path, content unseen, furniture
-        self.blocks: list[tuple[tuple[str, ...], str, int, int]] = []
+    def __init__(self, html: str) -> None:
+        self.numbers: dict[tuple[int, str], int] = {}
+        self.parent, self.tags, self.article = [0], [""], [0]
+        self.stack = [_Open("", 0, False, 0, False, {})]
+        self.open: Counter[str] = Counter()
+        self.blocks: list[tuple[int, str, int, int]] = []
         # For each piece of furniture: the one around it, whether its text stands beside an article, articles and mains in it.
         self.furniture = [[0, False, 0, 0]]
         self.pieces: list[str] = []
-        self.hidden = self.links = self.link_chars = 0
+        self.links = self.link_chars = 0
+        self.read(html)
+
+    def read(self, html: str) -> None:
+        at = 0
+        while markup := MARKUP.search(html, at):
+            self.add_text(html[at : markup.start()])
+            at = markup.end()
+            end, tag, attributes = markup.groups()
+            if not tag:
+                continue
+            tag = tag.lower()
+            if end:
+                self.end_tag(tag)
+                continue
+            self.start_tag(tag, attributes)
+            if tag in RAW:
+                close = RAW[tag].search(html, at)
+                self.add_text(html[at : close.start()])
+                at = close.start()
+        self.add_text(html[at:])
+        self.flush()
+
+    def add_text(self, text: str) -> None:
+        if text and not self.stack[-1].unseen:
+            text = unescape(text)
+            self.pieces.append(text)
+            if self.links:
+                self.link_chars += len(text)
 
     def flush(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            self.blocks.append((tuple(step for _, step, _, _ in self.stack), text, self.link_chars, self.stack[-1][3] if self.stack else 0))
+            self.blocks.append((self.stack[-1].path, text, self.link_chars, self.stack[-1].furniture))
         self.pieces.clear()
         self.link_chars = 0
 
-    def shown(self) -> list[tuple[tuple[str, ...], str, int]]:
-        """``(path, text, link characters)`` of the blocks outside page furniture.
-
-        What looks like furniture but holds the page's article, or most of its text and sentences, is none.
-        """
-        own, chars = [0] * len(self.furniture), [0] * len(self.furniture)
-        for _, text, _, at in self.blocks:
-            chars[at] += len(text)
-            own[at] += len(text) if PUNCTUATION.search(text) else 0
-        within, articles, mains = list(own), [f[2] for f in self.furniture], [f[3] for f in self.furniture]
-        for at in range(len(own) - 1, 0, -1):
-            for sums in (within, chars, articles, mains):
-                sums[self.furniture[at][0]] += sums[at]
-        shown, seen, seen_articles = {0}, own[0], self.furniture[0][2]
-        for at, (around, beside, own_articles, _) in enumerate(self.furniture):
-            if at and around in shown:
-                most = 2 * within[at] > within[0] and 2 * chars[at] > chars[0]
-                if mains[at] or (most and not seen if beside else most or (articles[at] and not seen_articles)):
-                    shown.add(at)
-                    seen += own[at]
-                    seen_articles += own_articles
-        return [(path, text, links) for path, text, links, at in self.blocks if at in shown]
-
     def pop(self, down_to: int) -> None:
-        self.hidden -= sum(unseen for _, _, unseen, _ in self.stack[down_to:])
+        self.open.subtract(element.tag for element in self.stack[down_to:])
         del self.stack[down_to:]
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, attributes: str) -> None:
         if tag in INLINE:
             self.links += tag == "a"
             if tag == "br":
                 self.pieces.append(" ")
             return
         self.flush()
-        closes = CLOSES.get(tag, {"p"})
-        for at in range(len(self.stack) - 1, -1, -1):
-            if self.stack[at][0] in closes:
-                self.pop(at)
-                break
-            if self.stack[at][0] in SCOPE:
-                break
+        closes = max((self.stack[-1].closable.get(t, 0) for t in CLOSES.get(tag, ("p",))), default=0)
+        if closes:
+            self.pop(closes)
         if tag in VOID:
             return
-        names = {name for key, value in attrs if key in ("class", "id", "role") and value for name in value.lower().split()}
-        inside_article = any(open_tag in ARTICLE for open_tag, _, _, _ in self.stack)
-        furniture = tag in FURNITURE or (tag == "header" and not inside_article)
+        around = self.stack[-1]
+        values: dict[str, str] = {}
+        for name, *value in NAMED.findall(attributes):
+            values.setdefault(name.lower(), unescape("".join(value)))
+        names = {name for value in values.values() for name in value.lower().split()}
+        found = {name for name in names if names_furniture(name)}
+        furniture = tag in FURNITURE or (tag == "header" and not around.in_article)
         # A heading's id repeats its words.
-        furniture = furniture or bool(names & FURNITURE_NAMES) and tag not in ("html", "body", *ARTICLE, *HEADINGS)
-        at = self.stack[-1][3] if self.stack else 0
+        furniture = furniture or bool(found) and tag not in ("html", "body", *ARTICLE, *HEADINGS)
+        at = around.furniture
         if furniture:
-            self.furniture.append([at, tag in BESIDE or bool(names & BESIDE), 0, 0])
+            beside = tag in BESIDE or any(name in BESIDE or set(re.split("[-_]+", name)) & BESIDE_WORDS for name in found)
+            self.furniture.append([at, beside, 0, 0])
             at = len(self.furniture) - 1
         if tag in ARTICLE:
             self.furniture[at][2] += 1
             self.furniture[at][3] += tag == "main"
-        label = next((value for key, value in attrs if key == "class" and value), "")
-        self.stack.append((tag, f"{tag}.{label}" if label else tag, tag in UNSEEN, at))
-        self.hidden += tag in UNSEEN
-
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
-
-    def handle_endtag(self, tag: str) -> None:
+        closable = {} if tag in SCOPE else around.closable
+        if tag in CLOSABLE:
+            closable = {**closable, tag: len(self.stack)}
+        path = self.path_of(around.path, tag, values.get("class", ""))
+        self.stack.append(_Open(tag, path, around.unseen or tag in UNSEEN, at, around.in_article or tag in ARTICLE, closable))
+        self.open[tag] += 1
+
+    def path_of(self, parent: int, tag: str, label: str) -> int:
+        number = self.numbers.setdefault((parent, f"{tag}.{label}"), len(self.parent))
+        if number == len(self.parent):
+            self.parent.append(parent)
+            self.tags.append(tag)
+            self.article.append(number if tag in ARTICLE else self.article[parent])
+        return number
+
+    def end_tag(self, tag: str) -> None:
         if tag in INLINE:
             self.links -= tag == "a" and self.links > 0
             return
         if tag in VOID:
             return
         self.flush()
-        for at in range(len(self.stack) - 1, -1, -1):
-            if self.stack[at][0] == tag:
-                self.pop(at)
-                return
-
-    def handle_data(self, data: str) -> None:
-        if not self.hidden:
-            self.pieces.append(data)
-            if self.links:
-                self.link_chars += len(data)
+        if self.open[tag] > 0:
+            at = len(self.stack) - 1
+            while self.stack[at].tag != tag:
+                at -= 1
+            self.pop(at)
 
+    def shown(self) -> list[tuple[int, str, int]]:
+        """``(path, text, link characters)`` of the blocks outside page furniture.
 
-def fused_ratios(blocks: list[tuple[tuple[str, ...], str, int]]) -> dict[tuple[str, ...], float]:
+        What looks like furniture but holds the page's article, or most of its text and sentences, is none.
+        """
+        own, chars = [0] * len(self.furniture), [0] * len(self.furniture)
+        for _, text, _, at in self.blocks:
+            chars[at] += len(text)
+            own[at] += len(text) if PUNCTUATION.search(text) else 0
+        within, articles, mains = list(own), [f[2] for f in self.furniture], [f[3] for f in self.furniture]
+        for at in range(len(own) - 1, 0, -1):
+            for sums in (within, chars, articles, mains):
+                sums[self.furniture[at][0]] += sums[at]
+        shown, seen, seen_articles = {0}, own[0], self.furniture[0][2]
+        for at, (around, beside, own_articles, _) in enumerate(self.furniture):
+            if at and around in shown:
+                most = 2 * within[at] > within[0] and 2 * chars[at] > chars[0]
+                if mains[at] or (most and not seen if beside else most or (articles[at] and not seen_articles)):
+                    shown.add(at)
+                    seen += own[at]
+                    seen_articles += own_articles
+        return [(path, text, links) for path, text, links, at in self.blocks if at in shown]
+
+    def content_paths(self, blocks: list[tuple[int, str, int]]) -> set[int]:
+        """The tag paths of the page's main text.
+
+        These are all paths within the content element, and those elsewhere that reach the
+        threshold or hold sentences, with all that their own elements hold. Where the content element is an
+        article, only the elements around it add to it: other articles are other texts.
+        """
+        ratio = fused_ratios(blocks)
+        mean = sum(ratio.values()) / len(ratio)
+        least = mean - THRESHOLD * sqrt(sum((r - mean) ** 2 for r in ratio.values()) / len(ratio))
+        chars, links, sentences = (dict.fromkeys(ratio, 0) for _ in range(3))
+        for path, text, link_chars in blocks:
+            chars[path] += len(text)
+            links[path] += link_chars
+            sentences[path] += 1 if PUNCTUATION.search(text) else -1
+        # Of few paths with text, the lesser ones miss any threshold that is drawn from their spread.
+        reached = [p for p in ratio if ratio[p] >= least or sentences[p] > 0]
+        # Lists of links choose no content element, unless there is nothing else.
+        reached = [p for p in reached if links[p] <= LINK_SHARE * chars[p]] or reached
+        # The element that holds a path's text; an article element stands for all within it.
+        holder = {p: self.article[p] or self.parent[p] or p for p in reached}
+        held: dict[int, int] = {}
+        for path, element in holder.items():
+            held[element] = held.get(element, 0) + chars[path]
+        content = max(held, key=held.get)
+        around, at = {0, content}, content
+        while at:
+            at = self.parent[at]
+            around.add(at)
+        if self.tags[content] in ARTICLE:
+            elements, single = {content}, {p for p, element in holder.items() if element in around and self.tags[element] in ARTICLE}
+        else:
+            elements, single = {content, *(e for e in held if self.tags[e] not in ("html", "body", ""))}, set(reached)
+        # The page's title may stand beside the content element.
+        single |= {p for p in ratio if self.tags[p] == "h1" and self.parent[p] in around}
+        inside = [0 in elements]
+        for path in range(1, len(self.parent)):
+            inside.append(path in elements or inside[self.parent[path]])
+        return single | {p for p in ratio if inside[p]}
+
+
+def fused_ratios(blocks: list[tuple[int, str, int]]) -> dict[int, float]:
     """For each tag path: text and punctuation per block, smoothed over the neighbouring paths and fused."""
-    sums: dict[tuple[str, ...], list[int]] = {}
+    sums: dict[int, list[int]] = {}
     for path, text, _ in blocks:
         s = sums.setdefault(path, [0, 0, 0])
         s[0] += len(text)
@@ -175,64 +294,17 @@ def fused_ratios(blocks: list[tuple[tuple[str, ...], str, int]]) -> dict[tuple[s
     return {path: sqrt(c) * log1p(m) for path, c, m in zip(sums, chars, marks, strict=True)}
 
 
-def tag_of(path: tuple[str, ...]) -> str:
-    """The tag of a path's last step."""
-    return path[-1].partition(".")[0] if path else ""
-
-
-def content_paths(blocks: list[tuple[tuple[str, ...], str, int]]) -> set[tuple[str, ...]]:
-    """The tag paths of the page's main text.
-
-    These are all paths within the content element, and those elsewhere that reach the
-    threshold or hold sentences, with all that their own elements hold. Where the content element is an
-    article, only the elements around it add to it: other articles are other texts.
-    """
-    ratio = fused_ratios(blocks)
-    mean = sum(ratio.values()) / len(ratio)
-    least = mean - THRESHOLD * sqrt(sum((r - mean) ** 2 for r in ratio.values()) / len(ratio))
-    chars, links, sentences = (dict.fromkeys(ratio, 0) for _ in range(3))
-    for path, text, link_chars in blocks:
-        chars[path] += len(text)
-        links[path] += link_chars
-        sentences[path] += 1 if PUNCTUATION.search(text) else -1
-    # Of few paths with text, the lesser ones miss any threshold that is drawn from their spread.
-    reached = [p for p in ratio if ratio[p] >= least or sentences[p] > 0]
-    # Lists of links choose no content element, unless there is nothing else.
-    reached = [p for p in reached if links[p] <= LINK_SHARE * chars[p]] or reached
-    # The element that holds a path's text; an article element stands for all within it.
-    holder = {}
-    for path in reached:
-        ends = [k + 1 for k, step in enumerate(path) if step.partition(".")[0] in ARTICLE]
-        holder[path] = path[: ends[-1]] if ends else path[: max(1, len(path) - 1)]
-    held: dict[tuple[str, ...], int] = {}
-    for path, element in holder.items():
-        held[element] = held.get(element, 0) + chars[path]
-    content = max(held, key=held.get)
-    if tag_of(content) in ARTICLE:
-        elements, single = {content}, {p for p, element in holder.items() if content[: len(element)] == element and tag_of(element) in ARTICLE}
-    else:
-        elements, single = {content, *(e for e in held if tag_of(e) not in ("html", "body", ""))}, set(reached)
-    # The page's title may stand beside the content element.
-    single |= {p for p in ratio if tag_of(p) == "h1" and content[: len(p) - 1] == p[:-1]}
-    return single | {p for p in ratio if any(p[:k] in elements for k in range(len(p) + 1))}
-
-
 def main_text(html: str | None) -> str:
     """The page's main text, one line for each block; empty for a null, empty or textless page."""
-    if not html:
-        return ""
-    parser = _Blocks()
-    parser.feed(html)
-    parser.close()
-    parser.flush()
-    blocks = parser.shown()
+    page = _Page(html or "")
+    blocks = page.shown()
     if not blocks:
         return ""
-    kept = content_paths(blocks)
+    kept = page.content_paths(blocks)
     lines, follows = [], False
     for path, text, _ in reversed(blocks):
         # A heading belongs to the text that it introduces.
-        follows = path in kept or (follows and tag_of(path[-1:]) in HEADINGS)
+        follows = path in kept or (follows and page.tags[path] in HEADINGS)
         if follows:
             lines.append(text)
     return "\n".join(reversed(lines))
