@@ -28,6 +28,7 @@ from leadforge.sources import csv_files as CSV
 from leadforge.sources.tables import Tables
 from leadforge.streaming import enrichment as INC
 from leadforge.streaming import jobs as S
+from leadforge.streaming import site_history as SH
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -353,6 +354,10 @@ def stream_crawl_outcomes_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return S.stream_crawl_outcomes_hourly(spark, folder)
 
 
+def stream_site_history(spark: SparkSession, folder: str) -> DataFrame:
+    return SH.stream_site_history(spark, folder)
+
+
 # Similarity and learning
 
 def near_duplicate_sites(spark: SparkSession, folder: str) -> DataFrame:

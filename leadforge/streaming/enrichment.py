@@ -45,6 +45,16 @@ class BucketedTable:
         rows.withColumn("bucket", self.bucket()).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(self.path)
         return self
 
+    def replace_buckets(self, rows: DataFrame) -> None:
+        """Replace the buckets that ``rows`` fall into; the others stay."""
+        (
+            rows.withColumn("bucket", self.bucket()).repartition("bucket").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path)
+        )
+
+    def buckets_of(self, domains: DataFrame) -> list[int]:
+        return sorted(r[0] for r in domains.select(self.bucket()).distinct().collect())
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         write_batch(rows.withColumn("bucket", self.bucket()), self.path, batch_id, ("bucket",))
 
@@ -59,25 +69,29 @@ class BucketedTable:
         return self.read(list(range(self.buckets)))
 
 
+def kept_buckets(spark: SparkSession, root: str, rows: DataFrame) -> int:
+    """How many buckets the tables under ``root`` have: by the number of ``rows`` at first, then as many as they began with."""
+    marks = os.path.join(root, "buckets")
+    if not exists(spark, marks):
+        buckets = max(FEWEST_BUCKETS, ceil(rows.count() / DOMAINS_A_BUCKET))
+        spark.range(buckets, buckets + 1).write.parquet(marks)
+    return spark.read.parquet(marks).first()[0]
+
+
 class IncrementalEnrichment:
     """The stored probes, model requests and results of an incremental run under ``root``."""
 
     def __init__(self, spark: SparkSession, attempts: DataFrame, replies: DataFrame, root: str):
         probes = resolve_probes(attempts).select("domain", "website_status", "website_reason", F.lit(None).cast("string").alias("size_3000"))
         requests = resolve_replies(replies.where(F.col("prompt_profile") == STANDARD.name)).where("is_latest")
-        # The results of a run that goes on lie in as many buckets as it began with.
-        marks = os.path.join(root, "buckets")
-        if not exists(spark, marks):
-            buckets = max(FEWEST_BUCKETS, ceil(requests.count() / DOMAINS_A_BUCKET))
-            spark.range(buckets, buckets + 1).write.parquet(marks)
-        buckets = spark.read.parquet(marks).first()[0]
+        buckets = kept_buckets(spark, root, requests)
         self.probes = BucketedTable(spark, os.path.join(root, "probes"), probes.schema, buckets).replace(probes)
         self.requests = BucketedTable(spark, os.path.join(root, "requests"), requests.schema, buckets).replace(requests)
         self.results = BucketedTable(spark, os.path.join(root, "sink"), RESULTS, buckets)
 
     def work(self, domains: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """The requests of a batch's domains, ``done`` where an earlier batch has a good answer, and the probes."""
-        buckets = sorted(r[0] for r in domains.select(self.results.bucket()).distinct().collect())
+        buckets = self.results.buckets_of(domains)
         done = self.results.read(buckets).where((F.col("batch_id") < batch_id) & (F.col("outcome") == "ok"))
         requests = self.requests.read(buckets).join(domains, "domain", "left_semi")
         marked = requests.join(done.select("domain", F.lit(True).alias("done")).distinct(), "domain", "left")
