@@ -16,7 +16,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadforge.config import SIZES
@@ -24,7 +24,7 @@ from leadforge.functions.values import category_ok, domain_key, is_pending, size
 from leadforge.operators.leads import pending_domains
 from leadforge.operators.probes import probe_texts, snippets
 from leadforge.operators.results import latest_result_per_domain
-from leadforge.session import materialize
+from leadforge.session import materialize, run_folder
 
 HOLDOUT_BUCKETS = 5
 NUM_FEATURES = 1 << 14
@@ -53,6 +53,17 @@ class TextModel:
 SIZE_REG_PARAM = 0.1
 
 
+def reread(model: PipelineModel, spark: SparkSession) -> PipelineModel:
+    """The model as written to a new run folder and read back, without the summary of its training.
+
+    The summary of a model of two classes holds the session, which can't be sent to tasks once the
+    session has observed a query's metrics.
+    """
+    path = run_folder(spark, "text_model")
+    model.write().save(path)
+    return PipelineModel.load(path)
+
+
 def _tokens_and_counts() -> list:
     return [
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
@@ -90,7 +101,7 @@ def fit_text_model(labelled: DataFrame, target: str) -> TextModel:
     train = labelled.filter(~is_held_out(F.col("domain"))).cache()
     indexer = StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="alphabetAsc").fit(train)
     model = _pipeline(target).fit(indexer.transform(train))
-    return TextModel(model, list(indexer.labelsArray[0]))
+    return TextModel(reread(model, labelled.sparkSession), list(indexer.labelsArray[0]))
 
 
 def _predict(tm: TextModel, texts: DataFrame) -> DataFrame:
@@ -208,7 +219,7 @@ def learn_email_provider_domains(leads: DataFrame, providers: DataFrame, attempt
     train = data.withColumn("label", label).filter(F.col("label").isNotNull())
     assembler = VectorAssembler(inputCols=["log_leads", "log_countries", "mail_name", "mail_words"], outputCol="features")
     lr = LogisticRegression(maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[assembler, lr]).fit(train)
+    model = reread(Pipeline(stages=[assembler, lr]).fit(train), leads.sparkSession)
     scored = model.transform(data).select(
         "domain_key", "leads", "countries", "stated_yes", "mail_words", "is_listed",
         vector_to_array(F.col("probability"))[1].alias("score"),
