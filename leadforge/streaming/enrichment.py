@@ -90,12 +90,15 @@ class IncrementalEnrichment:
         self.results = BucketedTable(spark, os.path.join(root, "sink"), RESULTS, buckets)
 
     def work(self, domains: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """The requests of a batch's domains, ``done`` where an earlier batch has a good answer, and the probes."""
+        """The requests of a batch's domains, ``done`` where an earlier batch has a good answer, and the probes.
+
+        All are joined by shuffles: broadcasts pass through the driver, and a run has many batches.
+        """
         buckets = self.results.buckets_of(domains)
         done = self.results.read(buckets).where((F.col("batch_id") < batch_id) & (F.col("outcome") == "ok"))
-        requests = self.requests.read(buckets).join(domains, "domain", "left_semi")
-        marked = requests.join(done.select("domain", F.lit(True).alias("done")).distinct(), "domain", "left")
-        return marked.withColumn("done", F.coalesce("done", F.lit(False))), self.probes.read(buckets)
+        requests = self.requests.read(buckets).join(domains.hint("merge"), "domain", "left_semi")
+        marked = requests.join(done.select("domain", F.lit(True).alias("done")).distinct().hint("merge"), "domain", "left")
+        return marked.withColumn("done", F.coalesce("done", F.lit(False))), self.probes.read(buckets).hint("merge")
 
     def enrich(self, leads: DataFrame, batch_id: int) -> tuple[int, int]:
         """Answer a batch's domains and store the results; returns how many were answered, and how many skipped as done."""

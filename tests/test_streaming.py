@@ -110,3 +110,23 @@ def test_weekly_log_after_restart(spark, odd, tmp_path):
         wanted[week] = (len(mine - done), len(mine & done))
         done |= mine & good
     assert found == wanted and len(log) == len(weeks) and all(r.seconds > 0 for r in log)
+
+
+def test_batches_join_without_broadcasts(spark, scratch, capsys):
+    """The crawl and the replies are made up for the test."""
+    names = [f"site{i}.test" for i in range(20)]
+    attempts = spark.createDataFrame(
+        [(i, i, d, 1, 200, "text/html", None, None) for i, d in enumerate(names)],
+        "crawl_id long, attempt_id long, domain string, rank int, status_code int, content_type string, error_kind string, error_message string",
+    ).withColumn("fetched_at", F.current_timestamp())
+    replies = spark.createDataFrame(
+        [(i, i, d, 1, "standard", "{}", None, 1.0) for i, d in enumerate(names)],
+        "reply_id long, request_id long, domain string, attempt int, prompt_profile string, reply string, error string, latency_s double",
+    ).withColumn("requested_at", F.current_timestamp())
+    run = enrichment.IncrementalEnrichment(spark, attempts, replies, scratch)
+    requests, probes = run.work(replies.select("domain").distinct(), 0)
+    joined = requests.join(probes, "domain", "left")
+    assert joined.where("not done and website_status = 'reachable'").count() == 20
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
