@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from leadforge.functions.text import collapse_ws, html_to_text, strip_ws
+from leadforge.functions.text import HTML_MARKUP, collapse_ws, html_to_text, strip_ws
 from leadforge.operators.probes import extract_text
 from tests.html_reference import visible_text
 
@@ -41,6 +41,11 @@ def test_known_examples(spark):
     assert got == ["a c", "&lt;", "x y"]
 
 
+def test_markup_of_a_page_is_read_once(spark):
+    text = spark.createDataFrame([("a &amp; b",)], "h string").select(html_to_text(F.col("h")).alias("t"))
+    assert text._jdf.queryExecution().analyzed().toString().count(HTML_MARKUP) == 1
+
+
 def test_unicode_white_space(spark):
     s = " \t x   y　\x1f"
     row = spark.createDataFrame([(s,)], "s string").select(
